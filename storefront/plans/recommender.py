@@ -46,8 +46,8 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_rows(spark, data_dir)
 
 
-def _fitted(spark: SparkSession, data_dir: str, rank: int = RANK, reg: float = REG):
-    sides = split_rows(spark, data_dir)
+def _fitted(spark: SparkSession, data_dir: str, rank: int = RANK, reg: float = REG, sides: DataFrame | None = None):
+    sides = sides if sides is not None else split_rows(spark, data_dir)
     train = sides.where("is_train").drop("is_train")
     test = sides.where(~F.col("is_train")).drop("is_train")
     return recommend.fit(train, rank=rank, reg_param=reg, max_iter=ITERS, seed=SEED), train, test
@@ -65,8 +65,9 @@ def als_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: ratings, training, test and scored rows, hold-out RMSE and the mean-predictor RMSE."""
-    rec, train, test = _fitted(spark, data_dir)
-    counts = split_rows(spark, data_dir).agg(
+    sides = split_rows(spark, data_dir)
+    rec, train, test = _fitted(spark, data_dir, sides=sides)
+    counts = sides.agg(
         F.count(F.lit(1)).alias("ratings_rows"),
         F.count_if("is_train").alias("train_rows"),
         F.count_if(~F.col("is_train")).alias("test_rows"),
@@ -112,8 +113,9 @@ def recommendations_flat(spark: SparkSession, data_dir: str, k: int = K) -> Data
 
 
 def recommendations_unseen(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
-    rec, _, _ = _fitted(spark, data_dir)
-    return recommend.recommend_unseen(rec, split_rows(spark, data_dir), k)
+    sides = split_rows(spark, data_dir)
+    rec, _, _ = _fitted(spark, data_dir, sides=sides)
+    return recommend.recommend_unseen(rec, sides, k)
 
 
 def recommendations_enriched(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
