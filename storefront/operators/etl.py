@@ -15,6 +15,8 @@ partition of a hot product.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,8 +68,28 @@ def clean_transactions(transactions: DataFrame) -> DataFrame:
     return transactions.where(valid_purchase())
 
 
+_MEASURED: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+
+
 def catalogue_bytes(catalogue: DataFrame) -> int:
-    """Measured size of a catalogue as a broadcast side: string bytes plus a per-row overhead."""
+    """Measured size of a catalogue as a broadcast side: string bytes plus a per-row overhead.
+
+    The measurement is one small aggregate job; it is remembered for as long as
+    the same DataFrame object is alive, so one job's several joins measure once.
+    """
+    try:
+        return _MEASURED[catalogue]
+    except (KeyError, TypeError):
+        pass
+    size = _measure(catalogue)
+    try:
+        _MEASURED[catalogue] = size
+    except TypeError:
+        pass
+    return size
+
+
+def _measure(catalogue: DataFrame) -> int:
     lengths = [F.coalesce(F.octet_length(c), F.lit(0)) for c, t in catalogue.dtypes if t == "string"]
     payload = sum(lengths, F.lit(0)) if lengths else F.lit(0)
     row = catalogue.agg(F.count(F.lit(1)).alias("n"), F.sum(payload).alias("b")).first()
@@ -90,7 +112,7 @@ def prepare_catalogue(catalogue: DataFrame, broadcast_bytes: int | None = DEFAUL
         F.col("name").alias("product_name"),
         "features",
     )
-    if broadcast_bytes is not None and catalogue_bytes(cat) <= broadcast_bytes:
+    if broadcast_bytes is not None and catalogue_bytes(catalogue) <= broadcast_bytes:
         return F.broadcast(cat)
     return cat
 

@@ -157,17 +157,25 @@ def write_enriched(
 ) -> dict[str, int]:
     """Type, clean, enrich and write both facts as Parquet, replacing old output.
 
-    Returns the stage counts.  Loaded, cleaned and enriched rows are counted
-    with observations inside the write of each fact, so each raw fact is
-    scanned once.
+    Returns the stage counts.  When the catalogue is broadcast, scan, typing,
+    cleaning, join and write form one result stage, so loaded, cleaned and
+    enriched rows are counted with observations inside the write itself: each
+    raw fact is scanned once, and result-stage metrics count every partition
+    exactly once even when tasks are retried.  When the catalogue is too big to
+    broadcast, the join adds a shuffle (where retried map tasks could count
+    twice), so the counts come from ``stage_counts_of`` instead.
     """
     counts: dict[str, int] = {"products_loaded": products.count()}
     catalogue = etl.prepare_catalogue(products)
+    observed = etl.catalogue_bytes(products) <= etl.DEFAULT_BROADCAST_BYTES
     for prefix, raw, typer, cleaner, enricher, path in (
         ("clicks", click_log, etl.type_clicks, etl.clean_clicks, etl.enrich_clicks, clicks_path),
         ("transactions", purchase_log, etl.type_transactions, etl.clean_transactions, etl.enrich_transactions,
          transactions_path),
     ):
+        if not observed:
+            files.write_parquet(enricher(cleaner(typer(raw)), catalogue), path)
+            continue
         seen = [Observation(f"{prefix}_{s}") for s in ("loaded", "cleaned", "enriched")]
         typed = typer(raw).observe(seen[0], F.count(F.lit(1)).alias("rows"))
         cleaned = cleaner(typed).observe(seen[1], F.count(F.lit(1)).alias("rows"))
@@ -175,6 +183,8 @@ def write_enriched(
         files.write_parquet(enriched, path)
         for stage, ob in zip(("loaded", "cleaned", "enriched"), seen):
             counts[f"{prefix}_{stage}"] = int(ob.get.get("rows", 0))
+    if not observed:
+        counts.update({r.stage: int(r.rows) for r in stage_counts_of(click_log, purchase_log, products).collect()})
     return counts
 
 

@@ -67,8 +67,13 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     """Write Parquet, replacing what is at ``path``.
 
     With ``replace_partitions_only`` only the partitions present in ``df`` are
-    replaced and all others are kept.
+    replaced and all others are kept.  A partitioned write first rebalances the
+    rows on the partition columns, so adaptive execution cuts each partition's
+    rows into files of about the advisory partition size instead of every task
+    writing a small file into every partition folder.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
