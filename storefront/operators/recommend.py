@@ -28,6 +28,7 @@ from storefront.operators.topk import top_k_per_group
 
 USER, ITEM = "__u", "__i"
 MAX_INDEX = 2**31 - 1
+MAX_BLOCKS = 256
 
 
 # ------------------------------------------------------------------ ratings
@@ -139,16 +140,18 @@ def fit(training: DataFrame, rank: int = 10, reg_param: float = 0.1, max_iter: i
     """Fit explicit ALS on (user_id, product_id, rating) rows.
 
     Regularisation is weighted by each user's and product's rating count, as
-    in ALS-WR.  ``blocks`` sets the user and item block counts (MLlib's
-    default is 10).  The fitted factors are checkpointed by MLlib every 10
+    in ALS-WR.  ``blocks`` sets the user and item block counts; by default it
+    is the cluster's default parallelism (at most ``MAX_BLOCKS``), so every
+    core solves one block per pass instead of a fixed ten blocks running in
+    uneven waves.  The fitted factors are checkpointed by MLlib every 10
     iterations when a checkpoint directory is set.
     """
     ids = ids or IdMaps.of(training)
     indexed = ids.to_index(training).select(USER, ITEM, F.col("rating").cast("float").alias("rating"))
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed, userCol=USER, itemCol=ITEM,
               ratingCol="rating", coldStartStrategy="drop", implicitPrefs=False, nonnegative=False)
-    if blocks:
-        als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
+    blocks = blocks or min(max(training.sparkSession.sparkContext.defaultParallelism, 1), MAX_BLOCKS)
+    als = als.setNumUserBlocks(int(blocks)).setNumItemBlocks(int(blocks))
     model = als.fit(indexed)
     mean = training.agg(F.avg("rating")).first()[0]
     return Recommender(model, ids, None if mean is None else float(mean))
