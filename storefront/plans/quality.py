@@ -63,7 +63,7 @@ QUARANTINE_ROWS_SQL = """
 WITH ids AS (SELECT DISTINCT product_id FROM products)
 SELECT 'clicks' AS source,
        CASE WHEN user_id IS NULL THEN 'anonymous' ELSE 'unknown_product' END AS reason,
-       user_id, product_id, timestamp, received_at
+       user_id, product_id, timestamp, timezone('UTC', received_at) AS received_at
 FROM click_log
 WHERE user_id IS NULL OR product_id IS NULL OR product_id NOT IN (SELECT product_id FROM ids)
 UNION ALL
@@ -71,7 +71,7 @@ SELECT 'transactions',
        CASE WHEN price IS NULL OR isnan(price) OR price <= 0 THEN 'bad_price'
             WHEN quantity IS NULL OR quantity <= 0 THEN 'bad_quantity'
             ELSE 'unknown_product' END,
-       user_id, product_id, timestamp, received_at
+       user_id, product_id, timestamp, timezone('UTC', received_at)
 FROM purchase_log
 WHERE price IS NULL OR isnan(price) OR price <= 0 OR quantity IS NULL OR quantity <= 0
    OR product_id IS NULL OR product_id NOT IN (SELECT product_id FROM ids)
