@@ -53,3 +53,20 @@ def utc_midnight(day) -> Column:
 def delay_hours(later, earlier) -> Column:
     """``later - earlier`` in hours, as a double, exact to the microsecond."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(3_600_000_000.0)
+
+
+def utc_text(ts) -> Column:
+    """An instant as ``yyyy-MM-dd HH:mm:ss`` text in UTC, the landing files' layout.
+
+    Built from epoch seconds and the UTC date, so it does not depend on the
+    session time zone.
+    """
+    secs = F.unix_seconds(_col(ts))
+    of_day = F.pmod(secs, F.lit(86400))
+    return F.format_string(
+        "%s %02d:%02d:%02d",
+        utc_date(ts).cast("string"),
+        F.floor(of_day / 3600).cast("int"),
+        F.floor(F.pmod(of_day, F.lit(3600)) / 60).cast("int"),
+        F.pmod(of_day, F.lit(60)).cast("int"),
+    )

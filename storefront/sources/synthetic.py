@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefront.functions.draws import pick, uniform01, uniform_int
+from storefront.functions.times import utc_text
 
 # Category labels of the synthetic catalogue (eight).
 CATEGORIES = ["Garden", "Pets", "Office", "Audio & Video", "Kitchen", "Toys", "Sports", "Books"]
@@ -98,3 +99,22 @@ def transactions(spark: SparkSession, n: int = 10_000, users: int = 1_000, produ
         .alias("quantity"),
         _event_time(seed, base, "transactions").alias("timestamp"),
     )
+
+
+def as_landing(df: DataFrame, table: str, seed: int = 42, max_delay_minutes: int = 30) -> DataFrame:
+    """Render synthetic clicks or purchases in the landing tables' layout.
+
+    The event time becomes ``yyyy-MM-dd HH:mm:ss`` text in UTC and
+    ``received_at`` is the event time plus a drawn delay of up to
+    ``max_delay_minutes``; ``table`` is ``click_log`` or ``purchase_log``.
+    The result can be written as a landing table and run through every job.
+    """
+    row = F.xxhash64(*[F.col(c) for c in df.columns])
+    delay = F.make_dt_interval(F.lit(0), F.lit(0), uniform_int(seed, f"{table}.delay", 0, max_delay_minutes, row)
+                               .cast("int"))
+    out = df.withColumn("received_at", F.col("timestamp") + delay).withColumn("timestamp", utc_text("timestamp"))
+    if table == "purchase_log":
+        out = out.withColumn("quantity", F.col("quantity").cast("long"))
+    from storefront import schemas
+
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in schemas.RAW_TABLES[table].fields])

@@ -41,3 +41,15 @@ def test_transactions_invalid_shares(spark):
                F.max("price").alias("pmax"), F.min(F.when(F.col("price") > 0, F.col("price"))).alias("pmin")).first()
     assert abs(r.bp - 0.03) < 0.003 and abs(r.bq - 0.03) < 0.003 and abs(r.either - 0.0591) < 0.004
     assert 5.0 <= r.pmin and r.pmax <= 500.0
+
+
+def test_landing_layout_runs_through_the_etl(spark):
+    from storefront.operators import etl
+    clicks = synthetic.clicks(spark, 2000, seed=2, as_of=AS_OF)
+    landed = synthetic.as_landing(clicks, "click_log")
+    assert [f.name for f in landed.schema.fields] == ["user_id", "product_id", "timestamp", "page_views", "received_at"]
+    typed = etl.type_clicks(landed)
+    assert sorted(typed.collect(), key=str) == sorted(clicks.collect(), key=str)
+    assert landed.where(F.col("received_at") < F.to_timestamp(F.col("timestamp"))).count() == 0
+    tx = synthetic.as_landing(synthetic.transactions(spark, 2000, seed=2, as_of=AS_OF), "purchase_log")
+    assert etl.type_transactions(tx).where(F.col("timestamp").isNull()).count() == 0
