@@ -320,6 +320,18 @@ def purchase_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 PURCHASE_JSON_INGEST_SQL = q.TYPED_TRANSACTIONS
 
 
+def json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw purchase log written as JSON Lines and read back with its declared schema, unchanged."""
+    path = fresh_dir(spark, "json-roundtrip") + "/purchase_log"
+    files.write_json_lines(read_table(spark, data_dir, "purchase_log"), path)
+    return files.read_json_lines(spark, path, schemas.PURCHASE_LOG)
+
+
+JSON_ROUNDTRIP_SQL = """
+SELECT user_id, product_id, price, quantity, timestamp, timezone('UTC', received_at) AS received_at FROM purchase_log
+"""
+
+
 # ------------------------------------------------------------------- SQL
 
 VIEWS_BY_CATEGORY_TEXT = "SELECT category, SUM(page_views) AS total_page_views FROM clicks GROUP BY category"

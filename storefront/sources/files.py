@@ -47,9 +47,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return raw.select(*cols)
 
 
+# Timestamps in JSON keep microseconds and an explicit offset, so they read back as the same instant.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """One JSON object per line; NULL values are omitted, NaN is written as ``NaN``."""
-    df.write.mode(mode).option("ignoreNullFields", "true").json(path)
+    df.write.mode(mode).option("ignoreNullFields", "true").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -57,6 +61,7 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return (
         spark.read.schema(schema)
         .option("allowNonNumericNumbers", "true")
+        .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
         .option("mode", "PERMISSIVE")
         .json(path)
     )
