@@ -68,32 +68,35 @@ def clean_transactions(transactions: DataFrame) -> DataFrame:
     return transactions.where(valid_purchase())
 
 
-_MEASURED: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+_MEASURED: "weakref.WeakKeyDictionary[DataFrame, tuple[int, int]]" = weakref.WeakKeyDictionary()
 
 
-def catalogue_bytes(catalogue: DataFrame) -> int:
-    """Measured size of a catalogue as a broadcast side: string bytes plus a per-row overhead.
+def catalogue_stats(catalogue: DataFrame) -> tuple[int, int]:
+    """(rows, bytes) of a catalogue: its row count and its measured size as a broadcast side.
 
-    The measurement is one small aggregate job; it is remembered for as long as
-    the same DataFrame object is alive, so one job's several joins measure once.
+    The size is the string bytes plus a per-row overhead.  Both come from one
+    small aggregate job, remembered for as long as the same DataFrame object is
+    alive, so one job's several joins measure once.
     """
     try:
         return _MEASURED[catalogue]
     except (KeyError, TypeError):
         pass
-    size = _measure(catalogue)
+    lengths = [F.coalesce(F.octet_length(c), F.lit(0)) for c, t in catalogue.dtypes if t == "string"]
+    payload = sum(lengths, F.lit(0)) if lengths else F.lit(0)
+    row = catalogue.agg(F.count(F.lit(1)).alias("n"), F.sum(payload).alias("b")).first()
+    rows = int(row["n"] or 0)
+    stats = (rows, rows * _ROW_OVERHEAD_BYTES + int(row["b"] or 0))
     try:
-        _MEASURED[catalogue] = size
+        _MEASURED[catalogue] = stats
     except TypeError:
         pass
-    return size
+    return stats
 
 
-def _measure(catalogue: DataFrame) -> int:
-    lengths = [F.coalesce(F.octet_length(c), F.lit(0)) for c, t in catalogue.dtypes if t == "string"]
-    payload = sum(lengths, F.lit(0)) if lengths else F.lit(0)
-    row = catalogue.agg(F.count(F.lit(1)).alias("n"), F.sum(payload).alias("b")).first()
-    return int(row["n"] or 0) * _ROW_OVERHEAD_BYTES + int(row["b"] or 0)
+def catalogue_bytes(catalogue: DataFrame) -> int:
+    """Measured size of a catalogue as a broadcast side (see ``catalogue_stats``)."""
+    return catalogue_stats(catalogue)[1]
 
 
 def prepare_catalogue(catalogue: DataFrame, broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES) -> DataFrame:

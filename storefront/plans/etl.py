@@ -165,9 +165,10 @@ def write_enriched(
     broadcast, the join adds a shuffle (where retried map tasks could count
     twice), so the counts come from ``stage_counts_of`` instead.
     """
-    counts: dict[str, int] = {"products_loaded": products.count()}
+    rows, size = etl.catalogue_stats(products)
+    counts: dict[str, int] = {"products_loaded": rows}
     catalogue = etl.prepare_catalogue(products)
-    observed = etl.catalogue_bytes(products) <= etl.DEFAULT_BROADCAST_BYTES
+    observed = size <= etl.DEFAULT_BROADCAST_BYTES
     for prefix, raw, typer, cleaner, enricher, path in (
         ("clicks", click_log, etl.type_clicks, etl.clean_clicks, etl.enrich_clicks, clicks_path),
         ("transactions", purchase_log, etl.type_transactions, etl.clean_transactions, etl.enrich_transactions,
