@@ -65,14 +65,17 @@ def split(rating_rows: DataFrame, train_weight: float = 0.8, seed: int = 42) ->
 
 # ------------------------------------------------------------------ id maps
 
-def dense_index(ids: DataFrame, id_col: str, index_col: str, buckets: int = 64) -> DataFrame:
+def dense_index(ids: DataFrame, id_col: str, index_col: str, buckets: int | None = None) -> DataFrame:
     """Distinct ``id_col`` values with a dense 0-based ``index_col`` (int).
 
-    Ids are hashed into ``buckets``; each bucket ranks its own ids and the
+    Ids are hashed into ``buckets`` (default: the session's shuffle partition
+    count, at least 64); each bucket ranks its own ids in its own task and the
     buckets' sizes give their offsets.  Only the per-bucket counts (one row per
     bucket) pass through a single task, and the result does not depend on how
     the input is partitioned.
     """
+    if buckets is None:
+        buckets = max(64, int(ids.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     distinct = ids.select(id_col).where(F.col(id_col).isNotNull()).distinct()
     b = distinct.withColumn("__b", F.pmod(F.xxhash64(id_col), F.lit(int(buckets))).cast("int"))
     ranked = b.withColumn("__pos", F.row_number().over(Window.partitionBy("__b").orderBy(id_col)) - 1)
@@ -97,7 +100,7 @@ class IdMaps:
     products: DataFrame   # product_id bigint, __i int
 
     @classmethod
-    def of(cls, training: DataFrame, buckets: int = 64) -> "IdMaps":
+    def of(cls, training: DataFrame, buckets: int | None = None) -> "IdMaps":
         users = dense_index(training, "user_id", USER, buckets).persist()
         products = dense_index(training, "product_id", ITEM, buckets).persist()
         return cls(users, products)
