@@ -43,7 +43,7 @@ FROM ({CLEAN_TRANSACTIONS}) t JOIN products p ON t.product_id = p.product_id
 """
 
 # Exact revenue: price to 4 decimals, summed, rounded half up to cents once.
-REVENUE = "CAST(ROUND(SUM(CAST(price AS DECIMAL(18,4)) * quantity), 2) AS DOUBLE)"
+REVENUE = "CAST(ROUND(SUM(TRY_CAST(price AS DECIMAL(18,4)) * quantity), 2) AS DOUBLE)"
 
 
 def rate(units: str, views: str) -> str:
