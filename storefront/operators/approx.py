@@ -81,6 +81,8 @@ def sampled_daily_revenue(purchases: DataFrame, catalogue: DataFrame, fraction:
     so the same input and seed give the same sample on any layout; the
     sampled revenue is divided by ``fraction``.
     """
+    if not 0 < fraction <= 1:
+        raise ValueError("fraction must be in (0, 1]")
     ts = F.col("timestamp")
     keys = ["user_id", "product_id", "price", "quantity", "timestamp"]
     sample = purchases.where(ts.isNotNull() & (uniform01(seed, "sample", *keys) < F.lit(float(fraction))))

@@ -38,14 +38,16 @@ def _block_top_k(k: int, rank: int):
                 a_ids = np.asarray(a_ids, dtype=np.int64)
                 b_ids = np.asarray(b_ids, dtype=np.int64)
                 sims = np.round(unit_rows(a_vec) @ unit_rows(b_vec).T, 12)
-                for i, aid in enumerate(a_ids):
-                    keep = b_ids != aid
-                    ids, vals = b_ids[keep], sims[i][keep]
-                    if ids.size == 0:
-                        continue
-                    order = np.lexsort((ids, -vals))[:k]
-                    out.append(pd.DataFrame({"product_id": aid, "similar_product_id": ids[order],
-                                             "similarity": vals[order]}))
+                own = a_ids[:, None] == b_ids[None, :]
+                # Sort every row by similarity descending, then partner id; a vector's own entry sorts last.
+                key = np.where(own, np.inf, -sims)
+                order = np.lexsort((np.broadcast_to(b_ids, sims.shape), key), axis=-1)[:, :k]
+                keep = ~np.take_along_axis(own, order, axis=1)
+                out.append(pd.DataFrame({
+                    "product_id": np.repeat(a_ids, order.shape[1])[keep.ravel()],
+                    "similar_product_id": b_ids[order][keep],
+                    "similarity": np.take_along_axis(sims, order, axis=1)[keep],
+                }))
             if out:
                 yield pd.concat(out, ignore_index=True)
             else:
