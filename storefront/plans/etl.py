@@ -8,6 +8,8 @@ check written datasets, and move data through CSV, JSON Lines and Parquet.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -177,7 +179,8 @@ def write_enriched(
         if not observed:
             files.write_parquet(enricher(cleaner(typer(raw)), catalogue), path)
             continue
-        seen = [Observation(f"{prefix}_{s}") for s in ("loaded", "cleaned", "enriched")]
+        run = uuid.uuid4().hex[:8]
+        seen = [Observation(f"{prefix}_{s}_{run}") for s in ("loaded", "cleaned", "enriched")]
         typed = typer(raw).observe(seen[0], F.count(F.lit(1)).alias("rows"))
         cleaned = cleaner(typed).observe(seen[1], F.count(F.lit(1)).alias("rows"))
         enriched = enricher(cleaned, catalogue).observe(seen[2], F.count(F.lit(1)).alias("rows"))
