@@ -143,7 +143,9 @@ def start_conversion_rates(spark, click_landing, purchase_landing, catalogue, ta
         order = [F.desc_nulls_last("total_views"), F.asc_nulls_first("product_id"), F.asc_nulls_first("product_name")]
         top = top_k(batch.where(F.col("kind") == "view").select(
             "product_id", "product_name", F.col("total").alias("total_views")), order, k)
-        bought = batch.where(F.col("kind") == "buy").groupBy("product_id").agg(F.sum("total").alias("units"))
+        top_ids = F.broadcast(top.select("product_id"))
+        bought = batch.where(F.col("kind") == "buy").join(top_ids, "product_id", "left_semi").groupBy(
+            "product_id").agg(F.sum("total").alias("units"))
         units = F.coalesce(F.col("units"), F.lit(0).cast("long"))
         return top.join(F.broadcast(bought), "product_id", "left").select(
             "product_id", "product_name", "total_views", units.alias("total_purchases"),
