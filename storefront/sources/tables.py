@@ -7,8 +7,6 @@ lets Catalyst prune columns and push filters into the scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from storefront import schemas
@@ -21,21 +19,3 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read landing table ``name`` under ``base`` with its declared schema."""
     return spark.read.schema(schemas.RAW_TABLES[name]).parquet(table_path(base, name))
-
-
-@dataclass(frozen=True)
-class Inputs:
-    """The raw inputs of the store's jobs."""
-
-    click_log: DataFrame
-    purchase_log: DataFrame
-    products: DataFrame
-
-
-def read_inputs(spark: SparkSession, base: str) -> Inputs:
-    """Click log, purchase log and catalogue under ``base``."""
-    return Inputs(
-        click_log=read_table(spark, base, "click_log"),
-        purchase_log=read_table(spark, base, "purchase_log"),
-        products=read_table(spark, base, "products"),
-    )

@@ -1,5 +1,8 @@
 """Physical plans: filters and columns reach the scan, top-k avoids a full sort, no Python in reports."""
 
+import contextlib
+import io
+
 from storefront import schemas
 from storefront.operators import etl, reports
 from storefront.plans import reports as report_jobs
@@ -8,7 +11,10 @@ from tests.conftest import data_dir
 
 
 def plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 def test_top_k_is_take_ordered(spark):
