@@ -67,3 +67,11 @@ def test_sampled_revenue_is_reproducible(odd):
     a = approx.sampled_daily_revenue(purchases, products, 0.2, 7)
     b = approx.sampled_daily_revenue(purchases.repartition(5), products, 0.2, 7)
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_full_sample_gives_exact_daily_revenue(odd):
+    _, purchases, products = odd
+    sampled = {r.date: r.estimated_revenue for r in approx.sampled_daily_revenue(purchases, products, 1.0).collect()}
+    from storefront.operators import reports
+    exact = {r.date: r.total_revenue for r in reports.revenue_by_day(purchases, products).collect() if r.date}
+    assert sampled == exact
