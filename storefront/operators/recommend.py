@@ -39,9 +39,13 @@ def ratings(enriched_purchases: DataFrame) -> DataFrame:
         F.col("user_id").cast("long"), F.col("product_id").cast("long"), F.col("quantity").cast("int").alias("rating"))
 
 
-def split(rating_rows: DataFrame, train_weight: float = 0.8, seed: int = 42) -> DataFrame:
+def split(rating_rows: DataFrame, train_weight: float = 0.8, seed: int = 42, method: str = "hash") -> DataFrame:
     """Every rating row once, with ``is_train``; about ``train_weight`` of rows train.
 
+    ``method="random"`` uses Spark's ``randomSplit`` instead: one pass and no
+    shuffle, but the assignment then depends on how the rows are partitioned.
+    The default ``"hash"`` method is described below.
+
     Identical rows cannot be told apart, so each distinct rating row is
     counted (``n`` copies) and ``floor(train_weight * n + u)`` of its copies
     train, where ``u`` is a uniform draw keyed by (seed, row).  A single row
@@ -51,6 +55,11 @@ def split(rating_rows: DataFrame, train_weight: float = 0.8, seed: int = 42) ->
     copies are then listed again with ``expand_counts``.
     """
     cols = rating_rows.columns
+    if method == "random":
+        train, test = rating_rows.randomSplit([train_weight, 1.0 - train_weight], seed)
+        return train.withColumn("is_train", F.lit(True)).unionByName(test.withColumn("is_train", F.lit(False)))
+    if method != "hash":
+        raise ValueError(f"unknown split method {method!r}")
     counted = rating_rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
     u = uniform01(seed, "split", *cols)
     n_train = F.floor(F.lit(float(train_weight)) * F.col("__n") + u).cast("long")

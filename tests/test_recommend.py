@@ -129,3 +129,9 @@ def test_similar_matches_brute_force_cosine(spark):
         have = sorted(got[i + 100])
         assert [h[1] for h in have] == [w[1] for w in want]
         assert [h[2] for h in have] == pytest.approx([-w[0] for w in want], abs=1e-9)
+
+
+def test_random_split_is_complete(spark):
+    rows = planted(spark)
+    sides = recommend.split(rows, 0.8, 42, method="random")
+    assert sides.drop("is_train").exceptAll(rows).count() == 0 and rows.exceptAll(sides.drop("is_train")).count() == 0
