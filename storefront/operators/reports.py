@@ -75,8 +75,15 @@ def revenue_by_day(purchases: DataFrame, catalogue: DataFrame | None = None) ->
 
 
 def recent_transactions(purchases: DataFrame, as_of=None, days: int = 30) -> DataFrame:
-    """Rows at or after 00:00 UTC of ``as_of - days``; no upper bound, NULL times dropped."""
-    return purchases.where(_ts(purchases) >= since_midnight(as_of, days))
+    """Rows at or after 00:00 UTC of ``as_of - days``; no upper bound, NULL times dropped.
+
+    On a dataset partitioned by its UTC ``date`` the same bound is also put on
+    the partition column, so only the days in the window are read.
+    """
+    kept = purchases.where(_ts(purchases) >= since_midnight(as_of, days))
+    if "date" in purchases.columns:
+        kept = kept.where(F.col("date") >= F.date_sub(_as_of_column(as_of), int(days)))
+    return kept
 
 
 def daily_revenue(purchases: DataFrame, catalogue: DataFrame | None = None, as_of=None, days: int = 30) -> DataFrame:

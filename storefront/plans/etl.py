@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storefront import schemas
+from storefront.functions.times import utc_date
 from storefront.operators import etl
 from storefront.plans import sql_parts as q
 from storefront.sources import files
@@ -156,6 +157,7 @@ def write_enriched(
     products: DataFrame,
     clicks_path: str,
     transactions_path: str,
+    by_date: bool = False,
 ) -> dict[str, int]:
     """Type, clean, enrich and write both facts as Parquet, replacing old output.
 
@@ -166,16 +168,26 @@ def write_enriched(
     exactly once even when tasks are retried.  When the catalogue is too big to
     broadcast, the join adds a shuffle (where retried map tasks could count
     twice), so the counts come from ``stage_counts_of`` instead.
+
+    With ``by_date`` each dataset gains a ``date`` column (the UTC day of its
+    event time, NULL for unparsed times) and is partitioned by it, so reports
+    over a trailing window read only the days they need.  The partitioned
+    write rebalances rows on the date, which adds a shuffle, so its counts also
+    come from ``stage_counts_of``.
     """
     rows, size = etl.catalogue_stats(products)
     counts: dict[str, int] = {"products_loaded": rows}
     catalogue = etl.prepare_catalogue(products)
-    observed = size <= etl.DEFAULT_BROADCAST_BYTES
-    for prefix, raw, typer, cleaner, enricher, path in (
-        ("clicks", click_log, etl.type_clicks, etl.clean_clicks, etl.enrich_clicks, clicks_path),
+    observed = size <= etl.DEFAULT_BROADCAST_BYTES and not by_date
+    for prefix, raw, typer, cleaner, enricher, path, ts in (
+        ("clicks", click_log, etl.type_clicks, etl.clean_clicks, etl.enrich_clicks, clicks_path, "click_timestamp"),
         ("transactions", purchase_log, etl.type_transactions, etl.clean_transactions, etl.enrich_transactions,
-         transactions_path),
+         transactions_path, "transaction_timestamp"),
     ):
+        if by_date:
+            enriched = enricher(cleaner(typer(raw)), catalogue).withColumn("date", utc_date(ts))
+            files.write_parquet(enriched, path, partition_by=["date"])
+            continue
         if not observed:
             files.write_parquet(enricher(cleaner(typer(raw)), catalogue), path)
             continue
@@ -209,7 +221,14 @@ def etl_to_parquet(spark: SparkSession, data_dir: str, clicks_path: str | None =
 ETL_TO_PARQUET_SQL = STAGE_COUNTS_SQL
 
 
-def verify_written(spark: SparkSession, expected: dict[str, int], paths: dict[str, str]) -> DataFrame:
+def enriched_schema(name: str, by_date: bool = False) -> T.StructType:
+    """Schema of an enriched dataset as written (with the ``date`` partition column when ``by_date``)."""
+    base = schemas.ENRICHED[name]
+    return T.StructType(base.fields + [T.StructField("date", T.DateType())]) if by_date else base
+
+
+def verify_written(spark: SparkSession, expected: dict[str, int], paths: dict[str, str],
+                   by_date: bool = False) -> DataFrame:
     """Read back each written enriched dataset and compare its rows and schema with what was written.
 
     A missing, uncommitted or unreadable dataset gives ``rows_read`` NULL and
@@ -222,7 +241,7 @@ def verify_written(spark: SparkSession, expected: dict[str, int], paths: dict[st
         rows_read, schema_ok = None, False
         try:
             back = files.read_parquet_dataset(spark, path)
-            schema_ok = schemas.same_columns(back.schema, schemas.ENRICHED[name])
+            schema_ok = schemas.same_columns(back.schema, enriched_schema(name, by_date))
             rows_read = back.count()
         except (PySparkException, FileNotFoundError, OSError):
             rows_read, schema_ok = None, False

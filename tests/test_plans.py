@@ -39,3 +39,19 @@ def test_date_bound_is_pushed_into_the_enriched_scan(spark, scratch):
     back = files.read_parquet_dataset(spark, f"{scratch}/tx", schemas.TRANSACTIONS_ENRICHED)
     p = plan(reports.daily_revenue(back, None, as_of="2026-10-15", days=30))
     assert "PushedFilters: [IsNotNull(transaction_timestamp), GreaterThanOrEqual(transaction_timestamp" in p
+
+
+def test_date_partitioned_datasets_prune_days(spark, scratch):
+    from storefront.plans import complete
+    from storefront.plans.etl import enriched_schema
+
+    d = data_dir("sf0.001")
+    plain = sorted(complete.run_complete_job(spark, d, f"{scratch}/plain").collect())
+    dated = sorted(complete.run_complete_job(spark, d, f"{scratch}/dated", by_date=True).collect())
+    assert plain == dated
+    back = files.read_parquet_dataset(spark, f"{scratch}/dated/transactions_enriched",
+                                      enriched_schema("transactions_enriched", True))
+    report = reports.daily_revenue(back, None, as_of="2026-10-15", days=30)
+    assert "PartitionFilters: [isnotnull(date" in plan(report)
+    flat = files.read_parquet_dataset(spark, f"{scratch}/plain/transactions_enriched", schemas.TRANSACTIONS_ENRICHED)
+    assert sorted(report.collect()) == sorted(reports.daily_revenue(flat, None, as_of="2026-10-15", days=30).collect())
