@@ -44,6 +44,7 @@ def test_running_views_by_category_equal_batch(spark, scratch):
     _land(log.subtract(log.limit(4)), landing)
     _run(jobs.start_views_by_category(spark, landing, products, table, ckpt))
     got = sorted(sinks.current(spark, table, ["category"]).collect(), key=str)
+    assert sorted(sinks.compact(spark, table, ["category"], f"{scratch}/compact").collect(), key=str) == got
     relanded = log.limit(4).unionByName(log.subtract(log.limit(4)))
     want = sorted(reports.views_by_category(etl.clean_clicks(etl.type_clicks(relanded)), products).collect(), key=str)
     assert got == want
