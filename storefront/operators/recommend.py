@@ -89,9 +89,13 @@ def dense_index(ids: DataFrame, id_col: str, index_col: str, buckets: int | None
     b = distinct.withColumn("__b", F.pmod(F.xxhash64(id_col), F.lit(int(buckets))).cast("int"))
     ranked = b.withColumn("__pos", F.row_number().over(Window.partitionBy("__b").orderBy(id_col)) - 1)
     sizes = b.groupBy("__b").agg(F.count(F.lit(1)).alias("__size"))
-    offsets = sizes.withColumn(
-        "__off", F.sum("__size").over(Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)))
-    offsets = offsets.select("__b", F.coalesce("__off", F.lit(0)).alias("__off"))
+    # One array of (bucket, size) pairs, one entry per bucket; each bucket's offset is the sum of the sizes before it.
+    packed = sizes.agg(F.array_sort(F.collect_list(F.struct("__b", "__size"))).alias("__a"))
+    prefix = F.transform("__a", lambda e, i: F.struct(
+        e.getField("__b").alias("__b"),
+        F.aggregate(F.slice("__a", 1, i), F.lit(0).cast("long"), lambda acc, x: acc + x.getField("__size"))
+        .alias("__off")))
+    offsets = packed.select(F.explode(prefix).alias("__o")).select("__o.__b", "__o.__off")
     out = ranked.join(F.broadcast(offsets), "__b").select(
         id_col, (F.col("__off") + F.col("__pos")).alias("__idx"))
     return out.select(
