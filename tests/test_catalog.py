@@ -40,3 +40,10 @@ def test_merging_twice_gives_the_same_table(spark):
     once = catalog.apply_changes(products, changes)
     twice = catalog.apply_changes(once, changes)
     assert sorted(once.collect(), key=str) == sorted(twice.collect(), key=str)
+
+
+def test_unknown_ops_are_ignored(spark):
+    products = fixtures.products(spark, [(1, "A", "one", "x")])
+    changes = feed(spark, [(1, 1, "Delete", None, None, None, 9), (2, 1, "update", "B", "one v2", "y", 1)])
+    got = [(r.product_id, r.category, r.name) for r in catalog.apply_changes(products, changes).collect()]
+    assert got == [(1, "B", "one v2")]
