@@ -2,8 +2,9 @@
 
 Jobs that must write (datasets, streaming progress, lineage cuts) use a folder
 under the shared directory the cluster names in ``spark.checkpoint.dir``, so
-every executor sees it and it survives the loss of any one machine.  Each run
-takes a fresh sub-folder; nothing is ever deleted here.
+every executor sees it and it survives the loss of any one machine.  Where that is
+unset, a folder in the warehouse, which executors share too, takes its place.  Each
+run takes a fresh sub-folder; nothing is ever deleted here.
 """
 
 from __future__ import annotations
@@ -14,23 +15,12 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint directory.
-
-    Raises when none is configured: a machine-local temporary folder would not
-    be visible to other executors.
-    """
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-        if d:
-            spark.sparkContext.setCheckpointDir(d)
-            d = spark.sparkContext.getCheckpointDir() or d
-    if not d:
-        raise RuntimeError(
-            "No shared directory: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a folder every executor can reach."
-        )
-    return d.rstrip("/")
+    """The cluster's shared checkpoint directory, set on the session if it was not yet."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        named = context.getConf().get("spark.checkpoint.dir", None)
+        context.setCheckpointDir(named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return context.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
