@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.llm import bpe, packing
+from storefront.llm import bpe, fingerprints, packing, quality, toxicity
+from storefront.llm.common import crc_group
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,3 +24,26 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     decoded = bpe.decode(bpe.encode(table(spark, folder, "documents"), path), path)
     return decoded.select("doc_id", F.floor(F.length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def _scored(scores: DataFrame, held_out) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good text, learned from three quarters of the labels."""
+    held_out = crc_group("doc_id", 4) == 2
+    labels = table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("y"))
+    return _scored(quality.score(table(spark, folder, "documents"), labels), held_out)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, learned from two thirds of the labels."""
+    held_out = crc_group("doc_id", 3) == 1
+    labels = table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("y"))
+    return _scored(toxicity.score(table(spark, folder, "documents"), labels), held_out)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, an edited copy's, and how alike they and the next document's are."""
+    return fingerprints.compare_with_edits(table(spark, folder, "documents"))
