@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.llm import bpe, fingerprints, packing, quality, toxicity
+from storefront.llm import bpe, fingerprints, ngram_join, packing, quality, toxicity
 from storefront.llm.common import crc_group
 
 
@@ -47,3 +47,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, an edited copy's, and how alike they and the next document's are."""
     return fingerprints.compare_with_edits(table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of five-word shingles and its class of near copies."""
+    return ngram_join.link_documents(table(spark, folder, "documents"))

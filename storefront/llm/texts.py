@@ -76,26 +76,34 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     first = np.concatenate(([0], np.cumsum(lengths)[:-1]))
     place = np.arange(len(kept)) - np.repeat(first, lengths)
     if (longest := int(lengths.max())) > len(_POWERS):
-        with np.errstate(over="ignore"):
-            _POWERS = np.cumprod(np.concatenate(([1], np.full(2 * longest, 0xD1342543DE82EF95, np.uint64))).astype(np.uint64))
+        _POWERS = np.full(2 * longest, 0xD1342543DE82EF95, np.uint64)
+        _POWERS[0] = 1
+        _POWERS = np.cumprod(_POWERS, dtype=np.uint64)
     words = mix(np.add.reduceat(kept * _POWERS[place], first) + lengths.astype(np.uint64))
     upto = np.searchsorted(starts, ends_of_texts)
     return words, np.diff(np.concatenate(([0], upto)))
 
 
+def runs(words: np.ndarray, width: int = 5) -> np.ndarray:
+    """A hash of every ``width`` neighbouring words, also across texts."""
+    n = max(0, len(words) - width + 1)
+    out = np.zeros(n, np.uint64)
+    for k in range(width):
+        out = mix(out * np.uint64(3) + words[k:k + n])
+    return out
+
+
 def shingle_sets(texts: list[str], width: int = 5) -> list[np.ndarray]:
     """Each text's distinct ``width``-word shingles as sorted 64-bit hashes.
 
     Fewer words make one shingle of the whole sequence; no words make none.
     """
     words, counts = word_hashes(texts)
-    runs = np.zeros(max(0, len(words) - width + 1), np.uint64)
-    for k in range(width):
-        runs = mix(runs * np.uint64(3) + words[k:k + len(runs)])
+    shingles = runs(words, width)
     out, at = [], 0
     for n in counts.tolist():
         if n >= width:
-            out.append(np.unique(runs[at:at + n - width + 1]))
+            out.append(np.unique(shingles[at:at + n - width + 1]))
         elif n:
             short = np.uint64(n)
             for w in words[at:at + n]:
