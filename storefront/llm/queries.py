@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.llm import bpe, fingerprints, ngram_join, packing, quality, toxicity
+from storefront.llm import bpe, fingerprints, neighbours, ngram_join, packing, quality, toxicity
 from storefront.llm.common import crc_group
 
 
@@ -52,3 +52,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of five-word shingles and its class of near copies."""
     return ngram_join.link_documents(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours found for every vector whose id is divisible by 20."""
+    return neighbours.search(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
