@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.llm import bpe, fingerprints, neighbours, ngram_join, packing, quality, toxicity
+from storefront.llm import bpe, fingerprints, line_dedup, neighbours, ngram_join, packing, quality, secrets, toxicity
 from storefront.llm.common import crc_group
 
 
@@ -57,3 +57,17 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest neighbours found for every vector whose id is divisible by 20."""
     return neighbours.search(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets of each fixed kind every document holds, and where all secrets lie."""
+    docs = table(spark, folder, "documents")
+    found = secrets.find(docs, secrets.train(secrets.samples(docs)))
+    fixed = F.filter("secret_spans", lambda s: s["kind"] < 3)
+    counts = [F.expr(f"cast(size(filter(secret_spans, s -> s.kind = {k})) as long)").alias(f"n_{secrets.KINDS[k]}") for k in range(3)]
+    return found.select("doc_id", *counts, F.sha2(secrets.listed(fixed).cast("binary"), 256).alias("base_sha256"), secrets.listed(F.col("secret_spans")).alias("spans"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that another copy stands for."""
+    return line_dedup.dedup_lines(table(spark, folder, "documents")).select("doc_id", "text", "lines_dropped")
