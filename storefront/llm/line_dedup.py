@@ -1,7 +1,6 @@
 """One copy of every line: exact and near copies of a line are removed across documents.
 
-A line's shingles are the ``SIZE`` characters from each place where a word or a character other than
-a-z begins.  Its signature is the four smallest shingle hashes, and lines that share any two
+A line's shingles are the ``SIZE`` characters from the start of each word.  Its signature is the four smallest shingle hashes, and lines that share any two
 of the four meet in a bucket: at a similarity of 0.8 that finds well over nine pairs in
 ten.  In a bucket every line is compared with the most frequent one, exactly, by Jaccard
 similarity; those that fail are compared once more among themselves in the same way.  Linked
@@ -26,11 +25,16 @@ from storefront.llm.components import components
 SIZE = 10
 FEWEST = 5
 KEPT_HASHES = 4
-SHINGLE = r"(?:^|(?<=[^a-z]))(?=(\S.{0,%d}))" % (SIZE - 1)
+SLOTS = 1 << 20
 
 
 def _shingles(line: Column) -> Column:
-    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)), lambda s: F.xxhash64(s)))
+    def start(words: Column, word: Column, i: Column) -> Column:
+        return F.left(F.concat_ws(" ", word, F.get(words, i + 1), F.get(words, i + 2)), F.lit(SIZE))
+
+    # The outer transform over one element binds the words, so that they are split once.
+    hashes = F.transform(F.array(F.split(line, " ")), lambda words: F.transform(words, lambda word, i: F.xxhash64(start(words, word, i))))
+    return F.array_distinct(F.get(hashes, F.lit(0)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -64,22 +68,24 @@ def _apart(buckets: DataFrame, classes: DataFrame) -> DataFrame:
 def repeated_places(df: DataFrame, similarity: float = 0.8) -> DataFrame:
     """doc_id and ``dropped``, the places (from 0) of the lines that another copy stands for."""
     docs = df.select("doc_id", F.col("text").cast("string").alias("text"))
-    hashes = _lines(docs).select("doc_id", "place", "hash", _shingles(F.col("line")).alias("shingles"))
-    least = F.slice(F.sort_array("shingles"), 1, KEPT_HASHES)
-    places = kept(hashes.select("doc_id", "place", "hash", F.when(F.size("shingles") >= FEWEST, least).alias("least")).select("doc_id", "place", "hash", *(F.get("least", F.lit(i)).alias(f"s{i}") for i in range(KEPT_HASHES))))
-    lines = kept(places.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), *(F.min(f"s{i}").alias(f"s{i}") for i in range(KEPT_HASHES))))
+    signed = _lines(docs).select("doc_id", "hash", _shingles(F.col("line")).alias("shingles"))
+    least = F.when(F.size("shingles") >= FEWEST, F.slice(F.sort_array("shingles"), 1, KEPT_HASHES))
+    copies = signed.select("doc_id", "hash", least.alias("least")).select("doc_id", "hash", *(F.get("least", F.lit(i)).alias(f"s{i}") for i in range(KEPT_HASHES)))
+    lines = kept(copies.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), *(F.min(f"s{i}").alias(f"s{i}") for i in range(KEPT_HASHES))))
     keys = F.array(*(F.xxhash64(f"s{i}", f"s{j}") for i, j in combinations(range(KEPT_HASHES), 2)))
-    met = lines.where("s0 is not null").select("hash", "copies", F.explode(keys).alias("bucket"))
-    buckets = kept(met.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").drop("n"))
-    chosen = buckets.select("hash").distinct().join(lines.select("hash", F.col("first").alias("doc_id")), "hash")
-    texts = docs.join(chosen.select("doc_id").distinct(), "doc_id")
-    shingles = kept(_lines(texts).join(chosen, ["doc_id", "hash"], "left_semi").dropDuplicates(["hash"]).select("hash", _shingles(F.col("line")).alias("shingles")))
+    signed = lines.where("s0 is not null").select("hash", "copies", F.explode(keys).alias("bucket"))
+    buckets = kept(signed.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").drop("n"))
+    met = buckets.select("hash").distinct()
+    slot = F.pmod("hash", F.lit(SLOTS)).alias("slot")
+    slots = F.broadcast(met.select(slot).distinct())  # at most SLOTS numbers; keeps most other lines out of the shuffle
+    texts = _lines(docs).select("hash", "line", slot).join(slots, "slot", "left_semi").join(met, "hash", "left_semi").groupBy("hash").agg(F.first("line").alias("line"))
+    shingles = kept(texts.select("hash", _shingles(F.col("line")).alias("shingles")))
     links = _linked(_stars(buckets), shingles, similarity)
     more = _linked(_stars(_apart(buckets, components(links))), shingles, similarity)
     classed = lines.join(components(links.union(more)).withColumnRenamed("node", "hash"), "hash", "left").where("copies > 1 or component is not null").withColumn("class", F.coalesce("component", "hash"))
     keeper = classed.groupBy("class").agg(F.min(F.struct("first", "hash")).alias("keeper"))
     decided = classed.join(keeper, "class").select("hash", F.when(F.col("keeper.hash") == F.col("hash"), F.col("first")).alias("kept_in"))
-    copies = places.join(decided, "hash").groupBy("doc_id", "hash", "kept_in").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    copies = _lines(docs).select("doc_id", "place", "hash").join(decided, "hash").groupBy("doc_id", "hash", "kept_in").agg(F.sort_array(F.collect_list("place")).alias("places"))
     dropped = F.when(F.col("doc_id") == F.col("kept_in"), F.slice("places", 2, F.size("places"))).otherwise(F.col("places"))
     return copies.select("doc_id", dropped.alias("places")).where("size(places) > 0").groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("dropped"))
 
