@@ -1,6 +1,6 @@
 """One copy of every line: exact and near copies of a line are removed across documents.
 
-A line's shingles are the ``SIZE`` characters from the start of each word.  Its signature is the four smallest shingle hashes, and lines that share any two
+A line's shingles are the first ``SIZE`` characters of each word and the one after it.  Its signature is the four smallest shingle hashes, and lines that share any two
 of the four meet in a bucket: at a similarity of 0.8 that finds well over nine pairs in
 ten.  In a bucket every line is compared with the most frequent one, exactly, by Jaccard
 similarity; those that fail are compared once more among themselves in the same way.  Linked
@@ -30,7 +30,7 @@ SLOTS = 1 << 20
 
 def _shingles(line: Column) -> Column:
     def start(words: Column, word: Column, i: Column) -> Column:
-        return F.left(F.concat_ws(" ", word, F.get(words, i + 1), F.get(words, i + 2)), F.lit(SIZE))
+        return F.left(F.concat_ws(" ", word, F.get(words, i + 1)), F.lit(SIZE))
 
     # The outer transform over one element binds the words, so that they are split once.
     hashes = F.transform(F.array(F.split(line, " ")), lambda words: F.transform(words, lambda word, i: F.xxhash64(start(words, word, i))))
