@@ -31,6 +31,7 @@ from storefront.llm.components import components
 
 BITS = 19
 SLICES = 32
+FEW_IDS = 1_000_000
 BLOCK_CHARS = 1 << 20
 
 
@@ -76,13 +77,16 @@ def _longs(values: list[np.ndarray | None]) -> pa.Array:
 
 
 def _measured(source: DataFrame, classes: np.ndarray) -> DataFrame:
-    """doc_id, key and size n of each set; rare and prefix where the task sees the set for the first time."""
+    """doc_id, key and size n of each set; where the task sees the set for the first time, also its prefixes.
+
+    ``second`` and ``third``, the prefixes in two more orders, only serve to rule pairs out, so half of each hash will do.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for first, block in texts.blocks(batch.column("text"), BLOCK_CHARS):
-                keys, sizes, rare, prefixes = [], [], [], []
+                keys, sizes, rare, prefixes, others = [], [], [], [], ([], [])
                 for shingles in texts.shingle_sets(block):
                     key = _key(shingles) if len(shingles) else None
                     new = key is not None and key not in seen
@@ -94,24 +98,27 @@ def _measured(source: DataFrame, classes: np.ndarray) -> DataFrame:
                     sizes.append(len(shingles))
                     rare.append(n)
                     prefixes.append(prefix)
-                columns = [batch.column("doc_id").slice(first, len(block)), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(rare, pa.int64()), _longs(prefixes)]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "key", "n", "rare", "prefix"])
+                    for k, column in enumerate(others, 2):
+                        column.append((_ordered(shingles, classes, k)[0] >> np.uint64(32)).astype(np.uint32).view(np.int32) if new else None)
+                columns = [batch.column("doc_id").slice(first, len(block)), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(rare, pa.int64()), _longs(prefixes), *(pa.array(c, pa.list_(pa.int32())) for c in others)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "key", "n", "rare", "prefix", "second", "third"])
 
-    return source.mapInArrow(run, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, key long, n long, rare long, prefix array<long>")
+    return source.mapInArrow(run, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, key long, n long, rare long, prefix array<long>, second array<int>, third array<int>")
 
 
-def _sets(source: DataFrame, classes: np.ndarray) -> DataFrame:
-    """The whole set of each text, and its prefixes in two more orders."""
+def _sets(source: DataFrame) -> DataFrame:
+    """The key and the whole set of each text, once in each task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for _, block in texts.blocks(batch.column("text"), BLOCK_CHARS):
-                sets = [s for s in texts.shingle_sets(block) if len(s)]
-                columns = [pa.array([_key(s) for s in sets], pa.int64()), _longs(sets), *(_longs([_ordered(s, classes, k)[0] for s in sets]) for k in (2, 3))]
-                yield pa.RecordBatch.from_arrays(columns, names=["key", "shingles", "second", "third"])
+                sets = {_key(s): s for s in texts.shingle_sets(block) if len(s)}
+                new = [k for k in sets if k not in seen]
+                seen.update(new)
+                yield pa.RecordBatch.from_arrays([pa.array(new, pa.int64()), _longs([sets[k] for k in new])], names=["key", "shingles"])
 
-    rows = source.select("text").mapInArrow(run, "key long, shingles array<long>, second array<long>, third array<long>")
-    return rows.groupBy("key").agg(*(F.first(c).alias(c) for c in ("shingles", "second", "third")))
+    return source.select("text").mapInArrow(run, "key long, shingles array<long>")
 
 
 def _may_link(n: str, at: str, m: str, there: str):
@@ -119,14 +126,20 @@ def _may_link(n: str, at: str, m: str, there: str):
     return F.expr(f"9 * least({n} - {at}, {m} - {there}) >= 4 * ({n} + {m})")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, docs: DataFrame, source: DataFrame) -> DataFrame:
     """The pairs (a, b) that share prefix shingles in the other orders too and are similar."""
-    side = lambda name, *columns: sets.select(F.col("key").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
-    passed = (pairs.join(side("a", "second", "third"), "a").join(side("b", "second", "third"), "b")
-              .where(F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")).select("a", "b"))
-    both = passed.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
+    short = docs.where("second is not null").groupBy("key").agg(F.first("second").alias("second"), F.first("third").alias("third"))
+    side = lambda rows, name, *columns: rows.select(F.col("key").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+    passed = kept(pairs.join(side(short, "a", "second", "third"), "a").join(side(short, "b", "second", "third"), "b")
+                  .where(F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")).select("a", "b"))
+    keys = passed.select(F.col("a").alias("key")).union(passed.select("b")).distinct()
+    chosen = kept(docs.where("doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(keys, "key").select("doc_id").distinct())
+    if chosen.count() <= FEW_IDS:  # else the texts are dealt by id
+        chosen = F.broadcast(chosen)
+    sets = kept(_sets(source.join(chosen, "doc_id")))
+    both = passed.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
     common = both.select("a", "b", F.size(F.array_intersect("shingles_a", "shingles_b")).alias("common"), (F.size("shingles_a") + F.size("shingles_b")).alias("sizes"))
-    return kept(common.where("100 * common >= 80 * (sizes - common)").select("a", "b"))
+    return kept(common.where("100 * common >= 80 * (sizes - common)").select("a", "b").distinct())
 
 
 def link_documents(df: DataFrame) -> DataFrame:
@@ -138,15 +151,13 @@ def link_documents(df: DataFrame) -> DataFrame:
     group = Window.partitionBy("shingle")
     shared = kept(tokens.withColumn("low", F.min("key").over(group)).withColumn("high", F.max("key").over(group)).withColumn("typical", F.min(F.struct("rare", "key", "n", "at")).over(group))
                   .where("low < high").select("shingle", "key", "n", "at", "typical"))
-    chosen = docs.where("doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(shared.select("key").distinct(), "key").select("doc_id").distinct()
-    sets = kept(_sets(source.join(chosen, "doc_id"), classes))
     stars = shared.where("key <> typical.key").where(_may_link("n", "at", "typical.n", "typical.at")).select(F.col("typical.key").alias("a"), F.col("key").alias("b")).distinct()
-    links = _linked(stars, sets)
+    links = _linked(stars, docs, source)
     classed = shared.join(components(links).withColumnRenamed("node", "key"), "key", "left").select("shingle", "key", "n", "at", F.coalesce("component", "key").alias("class"))
     apart = kept(classed.withColumn("low", F.min("class").over(group)).withColumn("high", F.max("class").over(group)).where("low < high").drop("low", "high"))
     other = apart.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("key", "n", "at", "class")))
     crossing = apart.join(other, "shingle").where("class < class_b").where(_may_link("n", "at", "n_b", "at_b")).select(F.col("key").alias("a"), F.col("key_b").alias("b")).distinct()
-    found = components(links.union(_linked(crossing, sets))).withColumnRenamed("node", "key")
+    found = components(links.union(_linked(crossing, docs, source))).withColumnRenamed("node", "key")
     classed = docs.select("doc_id", "n", F.when(F.col("doc_id").isNotNull(), F.col("key")).alias("key")).join(found, "key", "left").withColumn("class", F.coalesce("component", "key"))
     smallest = classed.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("smallest"))
     return classed.join(smallest, "class", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id"))
