@@ -126,16 +126,21 @@ def _may_link(n: str, at: str, m: str, there: str):
     return F.expr(f"9 * least({n} - {at}, {m} - {there}) >= 4 * ({n} + {m})")
 
 
+def _few(numbers: DataFrame) -> DataFrame:
+    """``numbers``, for a broadcast if they are counted to be few enough; else joins deal both sides by them."""
+    numbers = kept(numbers)
+    return F.broadcast(numbers) if numbers.count() <= FEW_IDS else numbers
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, source: DataFrame) -> DataFrame:
     """The pairs (a, b) that share prefix shingles in the other orders too and are similar."""
-    short = docs.where("second is not null").groupBy("key").agg(F.first("second").alias("second"), F.first("third").alias("third"))
+    met = _few(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct())
+    short = docs.where("second is not null").join(met, "key", "left_semi").groupBy("key").agg(F.first("second").alias("second"), F.first("third").alias("third"))
     side = lambda rows, name, *columns: rows.select(F.col("key").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
     passed = kept(pairs.join(side(short, "a", "second", "third"), "a").join(side(short, "b", "second", "third"), "b")
                   .where(F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")).select("a", "b"))
     keys = passed.select(F.col("a").alias("key")).union(passed.select("b")).distinct()
-    chosen = kept(docs.where("doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(keys, "key").select("doc_id").distinct())
-    if chosen.count() <= FEW_IDS:  # else the texts are dealt by id
-        chosen = F.broadcast(chosen)
+    chosen = _few(docs.where("doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(keys, "key").select("doc_id").distinct())
     sets = kept(_sets(source.join(chosen, "doc_id")))
     both = passed.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
     common = both.select("a", "b", F.size(F.array_intersect("shingles_a", "shingles_b")).alias("common"), (F.size("shingles_a") + F.size("shingles_b")).alias("sizes"))
@@ -151,12 +156,12 @@ def link_documents(df: DataFrame) -> DataFrame:
     group = Window.partitionBy("shingle")
     shared = kept(tokens.withColumn("low", F.min("key").over(group)).withColumn("high", F.max("key").over(group)).withColumn("typical", F.min(F.struct("rare", "key", "n", "at")).over(group))
                   .where("low < high").select("shingle", "key", "n", "at", "typical"))
-    stars = shared.where("key <> typical.key").where(_may_link("n", "at", "typical.n", "typical.at")).select(F.col("typical.key").alias("a"), F.col("key").alias("b")).distinct()
+    stars = kept(shared.where("key <> typical.key").where(_may_link("n", "at", "typical.n", "typical.at")).select(F.col("typical.key").alias("a"), F.col("key").alias("b")).distinct())
     links = _linked(stars, docs, source)
     classed = shared.join(components(links).withColumnRenamed("node", "key"), "key", "left").select("shingle", "key", "n", "at", F.coalesce("component", "key").alias("class"))
     apart = kept(classed.withColumn("low", F.min("class").over(group)).withColumn("high", F.max("class").over(group)).where("low < high").drop("low", "high"))
     other = apart.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("key", "n", "at", "class")))
-    crossing = apart.join(other, "shingle").where("class < class_b").where(_may_link("n", "at", "n_b", "at_b")).select(F.col("key").alias("a"), F.col("key_b").alias("b")).distinct()
+    crossing = kept(apart.join(other, "shingle").where("class < class_b").where(_may_link("n", "at", "n_b", "at_b")).select(F.col("key").alias("a"), F.col("key_b").alias("b")).distinct())
     found = components(links.union(_linked(crossing, docs, source))).withColumnRenamed("node", "key")
     classed = docs.select("doc_id", "n", F.when(F.col("doc_id").isNotNull(), F.col("key")).alias("key")).join(found, "key", "left").withColumn("class", F.coalesce("component", "key"))
     smallest = classed.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("smallest"))
