@@ -102,18 +102,16 @@ def compare_with_edits(df: DataFrame) -> DataFrame:
     """Fingerprints of each text and of an edited copy, whose last quarter comes from the next document's start.
 
     Rows without an id have no next document: their copy loses its last quarter, and
-    near_next is null.  Of rows that share an id, the smallest text stands for the next document.
+    near_next is null.  Of rows that share an id, the smallest start and the smallest
+    fingerprint stand for the next document.
     """
     docs = df.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     named = docs.where("doc_id is not null")
-    prints = kept(fingerprinted(named))
     sizes = named.select("doc_id", F.length("text").alias("n")).groupBy("doc_id").agg(F.floor(F.max("n") / 4).cast("int").alias("room"))
     pairs = kept(followers(named).join(sizes, "doc_id").withColumnRenamed("doc_id", "for_id").withColumnRenamed("next_id", "doc_id"))
-    one = prints.groupBy("doc_id").agg(F.min("fingerprint").alias("next_fingerprint"))
-    following = pairs.join(one, "doc_id").select(F.col("for_id").alias("doc_id"), "next_fingerprint")
-    starts = (named.join(pairs, "doc_id").select(F.col("for_id").alias("doc_id"), F.expr("left(text, room)").alias("tail"))
-              .groupBy("doc_id").agg(F.min("tail").alias("tail")))
-    joined = named.join(starts, "doc_id").join(following, "doc_id").unionByName(docs.where("doc_id is null"), allowMissingColumns=True)
+    following = fingerprinted(named.join(pairs, "doc_id").select(F.col("for_id").alias("doc_id"), F.expr("left(text, room)").alias("tail"), "text"), name="next_fingerprint")
+    starts = following.groupBy("doc_id").agg(F.min("tail").alias("tail"), F.min("next_fingerprint").alias("next_fingerprint"))
+    joined = named.join(starts, "doc_id").unionByName(docs.where("doc_id is null"), allowMissingColumns=True)
     size = F.length("text")
     edited = joined.select("doc_id", size.cast("long").alias("n_chars"), "text", "next_fingerprint",
                            F.concat(F.left("text", size - F.floor(size / 4).cast("int")), F.left(F.coalesce("tail", F.lit("")), F.floor(size / 4).cast("int"))).alias("edited"))
