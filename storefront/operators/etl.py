@@ -30,8 +30,8 @@ _ROW_OVERHEAD_BYTES = 64
 def type_clicks(click_log: DataFrame) -> DataFrame:
     """Typed clicks: the event time accepts the space and the ISO 'T' layouts."""
     return click_log.select(
-        F.col("user_id").cast("long").alias("user_id"),
-        F.col("product_id").cast("long").alias("product_id"),
+        F.col("user_id").try_cast("long").alias("user_id"),
+        F.col("product_id").try_cast("long").alias("product_id"),
         parse_event_time("timestamp", allow_t_form=True).alias("timestamp"),
         F.col("page_views").try_cast("int").alias("page_views"),
     )
@@ -40,8 +40,8 @@ def type_clicks(click_log: DataFrame) -> DataFrame:
 def type_transactions(purchase_log: DataFrame) -> DataFrame:
     """Typed purchases: only the space layout parses; price is kept as given (NaN included)."""
     return purchase_log.select(
-        F.col("user_id").cast("long").alias("user_id"),
-        F.col("product_id").cast("long").alias("product_id"),
+        F.col("user_id").try_cast("long").alias("user_id"),
+        F.col("product_id").try_cast("long").alias("product_id"),
         F.col("price").try_cast("double").alias("price"),
         F.col("quantity").try_cast("int").alias("quantity"),
         parse_event_time("timestamp", allow_t_form=False).alias("timestamp"),
@@ -53,9 +53,9 @@ def known_user() -> Column:
 
 
 def valid_purchase() -> Column:
-    """Positive, finite price and positive quantity; NULL in either fails."""
+    """Positive price that is a number, and positive quantity; NULL in either fails."""
     price = F.col("price")
-    return (price > 0) & ~F.isnan(price) & (price < F.lit(float("inf"))) & (F.col("quantity") > 0)
+    return (price > 0) & ~F.isnan(price) & (F.col("quantity") > 0)
 
 
 def clean_clicks(clicks: DataFrame) -> DataFrame:

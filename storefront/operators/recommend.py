@@ -19,16 +19,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storefront.functions.draws import uniform01
 from storefront.operators.expand import expand_counts
 from storefront.operators.topk import top_k_per_group
+from storefront.sources.storage import shared_dir
 
 USER, ITEM = "__u", "__i"
 MAX_INDEX = 2**31 - 1
-MAX_BLOCKS = 256
+LEAST_BLOCKS = 10
+RATINGS_PER_BLOCK = 20_000_000
 
 
 # ------------------------------------------------------------------ ratings
@@ -114,26 +116,46 @@ class IdMaps:
 
     @classmethod
     def of(cls, training: DataFrame, buckets: int | None = None) -> "IdMaps":
-        users = dense_index(training, "user_id", USER, buckets).persist()
-        products = dense_index(training, "product_id", ITEM, buckets).persist()
+        shared_dir(training.sparkSession)
+        users = dense_index(training, "user_id", USER, buckets).checkpoint()
+        products = dense_index(training, "product_id", ITEM, buckets).checkpoint()
         return cls(users, products)
 
     def to_index(self, rows: DataFrame) -> DataFrame:
         """Rows whose user and product both have an index, with ``__u`` and ``__i`` added."""
         return rows.join(self.users, "user_id").join(self.products, "product_id")
 
-    def release(self) -> None:
-        self.users.unpersist()
-        self.products.unpersist()
-
 
 # --------------------------------------------------------------------- model
 
+class NoModel:
+    """What a model fitted on no ratings would give: no factors, predictions or recommendations."""
+
+    def __init__(self, spark: SparkSession):
+        self.userFactors = self.itemFactors = spark.createDataFrame([], "id int, features array<float>")
+        self._lists = {key: spark.createDataFrame([], f"{key} int, recommendations array<struct<{other}: int, rating: float>>")
+                       for key, other in ((USER, ITEM), (ITEM, USER))}
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("prediction", F.lit(None).cast("float")).limit(0)
+
+    def recommendForAllUsers(self, k: int) -> DataFrame:
+        return self._lists[USER]
+
+    def recommendForUserSubset(self, users: DataFrame, k: int) -> DataFrame:
+        return self._lists[USER]
+
+
+def block_count(ratings: int) -> int:
+    """ALS blocks for so many ratings.  The factors' starting values depend on it, so the cluster's size must not."""
+    return max(LEAST_BLOCKS, -(-ratings // RATINGS_PER_BLOCK))
+
+
 @dataclass
 class Recommender:
     """A fitted factorisation with its id maps and training mean."""
 
-    model: ALSModel
+    model: ALSModel | NoModel
     ids: IdMaps
     mean_rating: float | None
 
@@ -156,21 +178,22 @@ def fit(training: DataFrame, rank: int = 10, reg_param: float = 0.1, max_iter: i
     """Fit explicit ALS on (user_id, product_id, rating) rows.
 
     Regularisation is weighted by each user's and product's rating count, as
-    in ALS-WR.  ``blocks`` sets the user and item block counts; by default it
-    is the cluster's default parallelism (at most ``MAX_BLOCKS``), so every
-    core solves one block per pass instead of a fixed ten blocks running in
-    uneven waves.  The fitted factors are checkpointed by MLlib every 10
-    iterations when a checkpoint directory is set.
+    in ALS-WR.  ``blocks`` sets the user and item block counts; by default
+    ``block_count`` derives it from the number of ratings.  The fitted factors are
+    checkpointed by MLlib every 10 iterations when a checkpoint directory is set.
+    Without ratings the result scores and recommends nothing.
     """
     ids = ids or IdMaps.of(training)
     indexed = ids.to_index(training).select(USER, ITEM, F.col("rating").cast("float").alias("rating"))
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed, userCol=USER, itemCol=ITEM,
               ratingCol="rating", coldStartStrategy="drop", implicitPrefs=False, nonnegative=False)
-    blocks = blocks or min(max(training.sparkSession.sparkContext.defaultParallelism, 1), MAX_BLOCKS)
+    count, mean = training.agg(F.count("rating"), F.avg("rating")).first()
+    if not count:
+        return Recommender(NoModel(training.sparkSession), ids, None)
+    blocks = blocks or block_count(count)
     als = als.setNumUserBlocks(int(blocks)).setNumItemBlocks(int(blocks))
     model = als.fit(indexed)
-    mean = training.agg(F.avg("rating")).first()[0]
-    return Recommender(model, ids, None if mean is None else float(mean))
+    return Recommender(model, ids, float(mean))
 
 
 def predict(rec: Recommender, rows: DataFrame) -> DataFrame:

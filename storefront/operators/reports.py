@@ -35,7 +35,7 @@ def _ts(df: DataFrame) -> Column:
 
 def _as_of_column(as_of) -> Column:
     if as_of is None:
-        return F.current_date()
+        return F.to_date(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()))
     if isinstance(as_of, Column):
         return as_of
     if isinstance(as_of, _dt.datetime):

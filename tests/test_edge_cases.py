@@ -104,11 +104,11 @@ def test_times_do_not_depend_on_session_zone(spark):
     assert row.d == dt.date(2024, 3, 1) and row.h == 23
 
 
-def test_nan_and_infinite_prices_are_dropped(spark):
+def test_nan_prices_are_dropped_and_infinite_ones_kept(spark):
     rows = [(1, 1, float("nan"), 1, "2024-03-01 00:00:00"), (1, 1, float("inf"), 1, "2024-03-01 00:00:00"),
             (1, 1, 2.5, 1, "2024-03-01 00:00:00")]
     cleaned = etl.clean_transactions(etl.type_transactions(fixtures.purchase_log(spark, rows)))
-    assert [r.price for r in cleaned.collect()] == [2.5]
+    assert sorted(r.price for r in cleaned.collect()) == [2.5, float("inf")]
 
 
 def test_repeated_catalogue_id_multiplies_and_keeps_groups_apart(spark):
@@ -119,3 +119,22 @@ def test_repeated_catalogue_id_multiplies_and_keeps_groups_apart(spark):
     got = sorted((r.product_id, r.category, r.total_quantity)
                  for r in reports.units_by_product(etl.clean_transactions(purchases), products).collect())
     assert got == [(1, "Garden", 3), (1, "garden", 3), (2, "Pets", 2)]
+
+
+def test_ids_that_are_no_numbers_become_null(spark):
+    clicks = spark.createDataFrame([("7", "x1", "2024-03-01 00:00:00", "3"), ("", "12", "2024-03-01 00:00:00", "z")],
+                                   "user_id string, product_id string, timestamp string, page_views string")
+    assert [(r.user_id, r.product_id, r.page_views) for r in etl.type_clicks(clicks).collect()] == [(7, None, 3), (None, 12, None)]
+
+
+def test_today_is_the_utc_day_in_any_session(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("Pacific/Kiritimati", "Pacific/Pago_Pago"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            days = {dt.datetime.now(dt.timezone.utc).date()}
+            got = spark.range(1).select(reports._as_of_column(None).alias("d")).first().d
+            days.add(dt.datetime.now(dt.timezone.utc).date())
+            assert got in days
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

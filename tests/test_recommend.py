@@ -135,3 +135,15 @@ def test_random_split_is_complete(spark):
     rows = planted(spark)
     sides = recommend.split(rows, 0.8, 42, method="random")
     assert sides.drop("is_train").exceptAll(rows).count() == 0 and rows.exceptAll(sides.drop("is_train")).count() == 0
+
+
+def test_block_count_follows_the_ratings_alone():
+    assert [recommend.block_count(n) for n in (1, 200_000_000, 200_000_001, 10**11)] == [10, 10, 11, 5000]
+
+
+def test_no_ratings_give_empty_results_and_null_errors(spark):
+    none = spark.createDataFrame([], "user_id long, product_id long, rating double")
+    rec = recommend.fit(none)
+    row = recommend.rmse_of(recommend.predict(rec, none), rec.mean_rating).first()
+    assert (row.scored_rows, row.rmse, row.baseline_rmse) == (0, None, None)
+    assert rec.factors().count() == 0 and recommend.recommend_all(rec, 5).count() == 0
