@@ -26,6 +26,7 @@ BITS = 20
 FEATURES = 4096
 MOST = 40_000
 BLOCK_CHARS = 1 << 19
+BLOCK_FEATURES = 1 << 17
 SLICES = 64
 
 
@@ -80,17 +81,33 @@ def _class_counts(known: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _fit(value: np.ndarray, starts: np.ndarray, feature: np.ndarray, y: np.ndarray, size: int, ridge: float = 0.1, steps: int = 500) -> tuple[np.ndarray, float]:
-    """Logistic regression by accelerated gradient steps; row i holds features feature[starts[i]:starts[i + 1]]."""
-    owner = np.repeat(np.arange(len(y)), np.diff(starts))
-    x = value[feature]
+    """Logistic regression by accelerated gradient steps; row i holds features feature[starts[i]:starts[i + 1]].
+
+    Rows are gone through in blocks, so that beside ``feature`` only a block's worth of numbers is held.
+    """
+    lengths = np.diff(starts)
+    cuts = np.unique([0, *np.searchsorted(starts, np.arange(0, starts[-1], BLOCK_FEATURES)), len(y)])
+
+    def parts() -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        for a, b in zip(cuts, cuts[1:]):
+            yield slice(a, b), np.repeat(np.arange(b - a), lengths[a:b]), feature[starts[a]:starts[b]]
+
+    steep = np.zeros(size)
+    for rows, owner, which in parts():
+        steep += np.bincount(which, np.bincount(owner, np.abs(value)[which], rows.stop - rows.start)[owner], size)
+    rate = 4 / (ridge + np.abs(value) * steep)  # a bound on the curvature of each weight
+    rate_bias = 4 / len(y)
     w, bias = np.zeros(size), float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
     ahead, bias_ahead, t = w, bias, 1.0
-    rate = 4 / (ridge + np.bincount(feature, x * x * np.bincount(owner, np.abs(x), len(y))[owner] / np.maximum(np.abs(x), 1e-9), size))  # a bound on the curvature of each weight
-    rate_bias = 4 / len(y)
     for _ in range(steps):
-        miss = 1 / (1 + np.exp(-np.clip(np.bincount(owner, x * ahead[feature], len(y)) + bias_ahead, -30, 30))) - y
-        new = ahead - 0.5 * rate * (np.bincount(feature, x * miss[owner], size) + ridge * ahead)
-        new_bias = bias_ahead - 0.5 * rate_bias * miss.sum()
+        slope, slope_bias, scaled = np.zeros(size), 0.0, value * ahead
+        for rows, owner, which in parts():
+            total = np.bincount(owner, scaled[which], rows.stop - rows.start) + bias_ahead
+            miss = 1 / (1 + np.exp(-np.clip(total, -30, 30))) - y[rows]
+            slope += np.bincount(which, miss[owner], size)
+            slope_bias += miss.sum()
+        new = ahead - 0.5 * rate * (value * slope + ridge * ahead)
+        new_bias = bias_ahead - 0.5 * rate_bias * slope_bias
         t, before = (1 + (1 + 4 * t * t) ** 0.5) / 2, t
         pull = (before - 1) / t
         ahead, bias_ahead = new + pull * (new - w), new_bias + pull * (new_bias - bias)
@@ -129,11 +146,12 @@ def score(df: DataFrame, labels: DataFrame, most: int = MOST) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(which, pa.int32()))
                 yield pa.RecordBatch.from_arrays([batch.column("y").slice(first, len(block)), lists], names=["y", "features"])
 
-    sample = known.select("text", "y").mapInArrow(features, "y int, features array<int>").toPandas()  # as bounded as ``picked``
-    feature = np.concatenate([*sample["features"], np.empty(0, np.int32)]).astype(np.int64)
-    starts = np.concatenate(([0], np.cumsum([len(x) for x in sample["features"]])))
+    sample = known.select("text", "y").mapInArrow(features, "y int, features array<int>").toArrow()  # as bounded as ``picked``
+    lists = sample["features"].combine_chunks()
+    feature = lists.flatten().to_numpy(zero_copy_only=False)
+    starts = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)))).astype(np.int64)
     value = ratio[chosen]
-    weights, bias = _fit(value, starts, feature, sample["y"].to_numpy(), len(chosen))
+    weights, bias = _fit(value, starts, feature, sample["y"].combine_chunks().to_numpy(zero_copy_only=False), len(chosen))
     weights = weights * value
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
