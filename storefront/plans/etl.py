@@ -313,7 +313,7 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the catalogue as CSV with a header and read it back by header names."""
     path = fresh_dir(spark, "csv-roundtrip") + "/products"
     files.write_csv(read_table(spark, data_dir, "products"), path)
-    return files.read_csv(spark, path, schemas.PRODUCTS)
+    return files.read_csv(spark, path, schemas.PRODUCTS, one_header=True)
 
 
 CSV_ROUNDTRIP_SQL = "SELECT product_id, category, name, features FROM products"
@@ -325,7 +325,7 @@ def click_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "click_log").select("page_views", "timestamp", "user_id", "product_id")
     files.write_csv(raw, path)
     text_schema = schemas.CLICK_LOG
-    return etl.type_clicks(files.read_csv(spark, path, text_schema))
+    return etl.type_clicks(files.read_csv(spark, path, text_schema, multi_line=False))
 
 
 CLICK_CSV_INGEST_SQL = q.TYPED_CLICKS

@@ -4,9 +4,9 @@
   leading and trailing spaces, and reads multi-line values.  NULL is written
   as a bare empty field and the empty string as ``""``; on reading, a bare
   empty field is NULL and ``""`` is the empty string, so both survive.
-  Columns are bound by header name, never by position.
-* JSON Lines omits NULL keys and writes NaN as ``NaN``; it is read with a
-  declared schema so numbers are not re-inferred.
+  Columns are bound by each file's own header, never by position.
+* JSON Lines omits NULL keys and writes NaN as ``NaN``; values are read as
+  text and cast, so ``"9.5"``, ``2.0`` and ``"2"`` are numbers too.
 * Parquet overwrites replace a dataset in one job commit; a failed write
   leaves no success marker, and ``read_parquet_dataset`` refuses a folder
   without one.
@@ -14,7 +14,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,19 +35,44 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**_CSV_TEXT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _typed(column: Column, kind: T.DataType) -> Column:
+    """Text as ``kind``, NULL where it is none; whole numbers may be written with a fraction (``2.0``)."""
+    if isinstance(kind, T.StringType):
+        return column
+    if isinstance(kind, T.IntegralType):
+        return F.coalesce(column.try_cast(kind), column.try_cast("double").try_cast(kind))
+    return column.try_cast(kind)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The CSV files under ``path``, grouped by their first line."""
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    # A file's first block is read by one task in order, so its first row is the header.
+    headers = lines.where("file_block_start = 0").groupBy("file_path").agg(F.first("value").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).orderBy("header")
+    return [[unquote(f) for f in row["files"]] for row in groups.collect()]
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True, one_header: bool = False) -> DataFrame:
     """Read CSV files by header name into ``schema``: columns are matched by name in any order.
 
     Every field is read as text and then cast; a value that cannot be cast
     becomes NULL.  A column named in ``schema`` but missing from the header is NULL.
+
+    Files may differ in their column order; finding their headers takes one more
+    pass over them.  ``one_header`` saves that pass where all files come from one
+    writer; the read then fails if a file's header differs after all.  Large files
+    are split among tasks only without ``multi_line``, which values holding line
+    breaks need.
     """
-    raw = spark.read.options(**_CSV_TEXT).option("multiLine", "true").option("nullValue", None).csv(path)
-    present = set(raw.columns)
-    cols = []
-    for f in schema.fields:
-        c = F.col(f"`{f.name}`") if f.name in present else F.lit(None).cast("string")
-        cols.append((c if isinstance(f.dataType, T.StringType) else c.try_cast(f.dataType)).alias(f.name))
-    return raw.select(*cols)
+    reader = spark.read.options(**_CSV_TEXT).option("multiLine", multi_line).option("nullValue", None).option("enforceSchema", False)
+    parts = []
+    for group in [path] if one_header else _files_by_header(spark, path):
+        raw = reader.csv(group)
+        present = set(raw.columns)
+        text = {f.name: F.col(f"`{f.name}`") if f.name in present else F.lit(None).cast("string") for f in schema.fields}
+        parts.append(raw.select(*(_typed(text[f.name], f.dataType).alias(f.name) for f in schema.fields)))
+    return reduce(DataFrame.unionAll, parts) if parts else spark.createDataFrame([], schema)
 
 
 # Timestamps in JSON keep microseconds and an explicit offset, so they read back as the same instant.
@@ -57,14 +85,16 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read JSON Lines with a declared schema; missing keys are NULL, ``NaN`` is read as NaN."""
-    return (
-        spark.read.schema(schema)
-        .option("allowNonNumericNumbers", "true")
-        .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
-        .option("mode", "PERMISSIVE")
-        .json(path)
-    )
+    """Read JSON Lines into ``schema``; missing keys are NULL, ``NaN`` is read as NaN.
+
+    Simple values are read as text and then cast, so a number may be quoted or
+    have a fraction of zero; a value that cannot be cast becomes NULL.
+    """
+    nested = (T.ArrayType, T.MapType, T.StructType, T.BinaryType)
+    as_text = T.StructType([f if isinstance(f.dataType, nested) else T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = spark.read.schema(as_text).option("allowNonNumericNumbers", "true").option("mode", "PERMISSIVE").json(path)
+    return raw.select(*(F.col(f"`{f.name}`") if isinstance(f.dataType, nested) else _typed(F.col(f"`{f.name}`"), f.dataType).alias(f.name)
+                        for f in schema.fields))
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,

@@ -29,6 +29,31 @@ def test_csv_binds_columns_by_header_name(spark, scratch):
     assert sorted(back.collect(), key=str) == sorted(want.collect(), key=str)
 
 
+def test_csv_files_of_one_folder_may_differ_in_column_order(spark, scratch):
+    files.write_csv(spark.createDataFrame([("1", "2", "t 1")], "user_id string, product_id string, timestamp string"), f"{scratch}/c")
+    files.write_csv(spark.createDataFrame([("t 1", "2", "1")], "timestamp string, product_id string, user_id string"), f"{scratch}/c", mode="append")
+    back = files.read_csv(spark, f"{scratch}/c", schemas.CLICK_LOG).select("user_id", "product_id", "timestamp", "page_views")
+    assert [tuple(map(str, r)) for r in back.collect()] == [("1", "2", "t 1", "None")] * 2
+
+
+def test_large_csv_files_are_split_without_multi_line(spark, scratch):
+    files.write_csv(spark.range(200_000).selectExpr("id as user_id", "id as product_id").coalesce(1), f"{scratch}/c")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        back = files.read_csv(spark, f"{scratch}/c", schemas.CLICK_LOG, multi_line=False, one_header=True)
+        tasks = back.select(F.spark_partition_id().alias("task"), "user_id").groupBy("task").agg(F.count("user_id").alias("n")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(tasks) > 3 and sum(r.n for r in tasks) == 200_000
+
+
+def test_json_numbers_may_be_quoted_or_have_a_fraction(spark, scratch):
+    lines = ['{"user_id": "7", "product_id": 2.0, "price": "9.5", "quantity": "2"}', '{"user_id": "x7", "product_id": 9007199254740993, "price": 3, "quantity": 2.0}']
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(f"{scratch}/j")
+    back = files.read_json_lines(spark, f"{scratch}/j", schemas.PURCHASE_LOG).select("user_id", "product_id", "price", "quantity")
+    assert sorted(map(tuple, back.collect()), key=str) == [(7, 2, 9.5, 2), (None, 9007199254740993, 3.0, 2)]
+
+
 def test_json_lines_keep_nan_and_missing_keys(spark, scratch):
     rows = [(1, 1, float("nan"), 2, "2024-03-01 00:00:00"), (None, 2, None, None, None)]
     raw = fixtures.purchase_log(spark, rows).drop("received_at")
