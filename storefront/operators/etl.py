@@ -2,8 +2,8 @@
 
 * typing turns landing text into typed columns; a value that cannot be typed
   becomes NULL instead of failing the job;
-* cleaning drops anonymous clicks and purchases without a positive, finite
-  price and a positive quantity - nothing else is removed or deduplicated;
+* cleaning drops anonymous clicks and purchases without a positive
+  price that is a number and a positive quantity - nothing else is removed or deduplicated;
 * enrichment joins a fact to the catalogue on ``product_id``; a fact row yields
   one row per catalogue row with its id, so unknown ids vanish and re-exported
   ids multiply rows.
@@ -64,7 +64,7 @@ def clean_clicks(clicks: DataFrame) -> DataFrame:
 
 
 def clean_transactions(transactions: DataFrame) -> DataFrame:
-    """Keep purchases with a positive, finite price and a positive quantity."""
+    """Keep purchases with a positive price that is a number and a positive quantity."""
     return transactions.where(valid_purchase())
 
 

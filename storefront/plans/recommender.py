@@ -67,6 +67,11 @@ def als_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: ratings, training, test and scored rows, hold-out RMSE and the mean-predictor RMSE."""
     sides = split_rows(spark, data_dir)
     rec, train, test = _fitted(spark, data_dir, sides=sides)
+    return evaluation_of(rec, sides, test)
+
+
+def evaluation_of(rec, sides: DataFrame, test: DataFrame) -> DataFrame:
+    """The errors of a fitted recommender on ``test``, with the row counts of the split it was fitted on."""
     counts = sides.agg(
         F.count(F.lit(1)).alias("ratings_rows"),
         F.count_if("is_train").alias("train_rows"),

@@ -27,7 +27,7 @@ CLEAN_CLICKS = f"SELECT * FROM ({TYPED_CLICKS}) WHERE user_id IS NOT NULL"
 
 CLEAN_TRANSACTIONS = (
     f"SELECT * FROM ({TYPED_TRANSACTIONS}) "
-    "WHERE price > 0 AND NOT isnan(price) AND isfinite(price) AND quantity > 0"
+    "WHERE price > 0 AND NOT isnan(price) AND quantity > 0"
 )
 
 ENRICHED_CLICKS = f"""
