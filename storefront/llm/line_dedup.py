@@ -1,15 +1,16 @@
 """One copy of every line: exact and near copies of a line are removed across documents.
 
-A line's shingles are the first ``SIZE`` characters of each word and the one after it.  Its signature is the four smallest shingle hashes, and lines that share any two
-of the four meet in a bucket: at a similarity of 0.8 that finds well over nine pairs in
-ten.  In a bucket every line is compared with the most frequent one, exactly, by Jaccard
-similarity; those that fail are compared once more among themselves in the same way.  Linked
-lines form components, and each component keeps its first line: the one in the
-smallest doc_id, and there the first place.
-
-Blank lines stay, and lines of fewer than ``FEWEST`` shingles are only matched exactly.  Rows
-that share a doc_id count as one document; rows without an id, null texts and empty texts
-stay as they are.  Everything runs as SQL expressions.
+A line's shingles are the ``SIZE`` characters from each of its places; a shorter line is one
+shingle.  Its signature is the four smallest shingle hashes, and lines that share any two of
+the four meet in a bucket: at a similarity of 0.8 that finds well over nine pairs in ten.
+
+In a bucket every line is compared with the most frequent one, exactly, by Jaccard similarity;
+those that fail are compared once more among themselves in the same way.  Linked lines form
+components, and each component keeps its first line: the one in the smallest doc_id, and there
+the first place.
+
+Blank lines stay.  Rows that share a doc_id count as one document; rows without an id, null
+texts and empty texts stay as they are.  Everything runs as SQL expressions.
 """
 
 from __future__ import annotations
@@ -23,17 +24,18 @@ from storefront.llm.common import kept
 from storefront.llm.components import components
 
 SIZE = 10
-FEWEST = 5
 KEPT_HASHES = 4
 SLOTS = 1 << 20
 
 
 def _shingles(line: Column) -> Column:
-    def start(words: Column, word: Column, i: Column) -> Column:
-        return F.left(F.concat_ws(" ", word, F.get(words, i + 1)), F.lit(SIZE))
+    def at_each_place(codes: Column) -> Column:
+        places = F.sequence(F.lit(1), F.greatest(F.length(codes) - 4 * SIZE + 1, F.lit(1)), F.lit(4))
+        return F.transform(places, lambda i: F.xxhash64(F.substring(codes, i, F.lit(4 * SIZE))))
 
-    # The outer transform over one element binds the words, so that they are split once.
-    hashes = F.transform(F.array(F.split(line, " ")), lambda words: F.transform(words, lambda word, i: F.xxhash64(start(words, word, i))))
+    # Four bytes for each character, so that no place is searched for from the line's start.  The outer
+    # transform over one element binds them, so that they are made once.
+    hashes = F.transform(F.array(F.encode(line, "UTF-32")), at_each_place)
     return F.array_distinct(F.get(hashes, F.lit(0)))
 
 
@@ -69,11 +71,12 @@ def repeated_places(df: DataFrame, similarity: float = 0.8) -> DataFrame:
     """doc_id and ``dropped``, the places (from 0) of the lines that another copy stands for."""
     docs = df.select("doc_id", F.col("text").cast("string").alias("text"))
     signed = _lines(docs).select("doc_id", "hash", _shingles(F.col("line")).alias("shingles"))
-    least = F.when(F.size("shingles") >= FEWEST, F.slice(F.sort_array("shingles"), 1, KEPT_HASHES))
+    least = F.slice(F.sort_array("shingles"), 1, KEPT_HASHES)
     copies = signed.select("doc_id", "hash", least.alias("least")).select("doc_id", "hash", *(F.get("least", F.lit(i)).alias(f"s{i}") for i in range(KEPT_HASHES)))
     lines = kept(copies.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), *(F.min(f"s{i}").alias(f"s{i}") for i in range(KEPT_HASHES))))
-    keys = F.array(*(F.xxhash64(f"s{i}", f"s{j}") for i, j in combinations(range(KEPT_HASHES), 2)))
-    signed = lines.where("s0 is not null").select("hash", "copies", F.explode(keys).alias("bucket"))
+    pairs = F.array(*(F.when(F.col(f"s{j}").isNotNull(), F.xxhash64(f"s{i}", f"s{j}")) for i, j in combinations(range(KEPT_HASHES), 2)))
+    keys = F.when(F.col("s1").isNull(), F.array("s0")).otherwise(F.array_compact(pairs))
+    signed = lines.select("hash", "copies", F.explode(keys).alias("bucket"))
     buckets = kept(signed.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").drop("n"))
     met = buckets.select("hash").distinct()
     slot = F.pmod("hash", F.lit(SLOTS)).alias("slot")

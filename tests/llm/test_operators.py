@@ -132,6 +132,21 @@ def test_one_copy_of_each_line_stays(spark, docs, empty):
     assert line_dedup.dedup_lines(empty).count() == 0
 
 
+def lines_left(spark, lines: list[str]) -> list[str]:
+    """The lines that stay when each is a document of its own, in their order."""
+    df = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    return [lines[r.doc_id] for r in line_dedup.dedup_lines(df).where("lines_dropped = 0").orderBy("doc_id").collect()]
+
+
+def test_lines_are_compared_at_every_character(spark):
+    draw = random.Random(6)
+    digits = lambda n: "".join(draw.choice("0123456789") for _ in range(n))
+    row, unspaced, words = "\t".join(digits(9) for _ in range(12)), "".join(chr(draw.randint(0x4E00, 0x9000)) for _ in range(120)), [digits(10) for _ in range(8)]
+    ends = [" ".join(w + digits(30) for w in words) for _ in range(2)]  # words that are equal up to their tenth character
+    short = ["abcdefghijklm", "abcdefghijklmn", "aaaaaaaaaaa", "aaaaaaaaaaaa", "ab", "abc"]
+    assert lines_left(spark, [row, row + "1", unspaced, unspaced + "。", *ends, *short]) == [row, unspaced, *ends, short[0], short[2], *short[4:]]
+
+
 def test_secrets_are_found_and_replaced(spark, docs, empty):
     # All credentials here are made up for the test.
     draw = random.Random(8)
