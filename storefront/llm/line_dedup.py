@@ -4,10 +4,12 @@ A line's shingles are the ``SIZE`` characters from each of its places; a shorter
 shingle.  Its signature is the four smallest shingle hashes, and lines that share any two of
 the four meet in a bucket: at a similarity of 0.8 that finds well over nine pairs in ten.
 
-In a bucket every line is compared with the most frequent one, exactly, by Jaccard similarity;
-those that fail are compared once more among themselves in the same way.  Linked lines form
-components, and each component keeps its first line: the one in the smallest doc_id, and there
-the first place.
+In a bucket every line is first compared with the most frequent one, exactly, by Jaccard
+similarity.  Where a bucket's lines are then still in several classes, its lines meet again by
+their rarest shingles: of two similar sets of n and m shingles, the rarest n - ceil(0.8 n) + 1
+and m - ceil(0.8 m) + 1 have one in common, so every pair of a bucket that may be similar is
+compared or already linked through others.  Linked lines form components, and each component
+keeps its first line: the one in the smallest doc_id, and there the first place.
 
 Blank lines stay.  Rows that share a doc_id count as one document; rows without an id, null
 texts and empty texts stay as they are.  Everything runs as SQL expressions.
@@ -59,12 +61,26 @@ def _linked(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFra
 
 
 def _apart(buckets: DataFrame, classes: DataFrame) -> DataFrame:
-    """The lines that are not in the class of their bucket's most frequent line, where two or more are left."""
+    """hash and class of the lines in buckets that hold several classes."""
     bucket = Window.partitionBy("bucket")
     classed = buckets.join(classes.select(F.col("node").alias("hash"), "component"), "hash", "left").withColumn("class", F.coalesce("component", "hash"))
-    typical = F.max(F.struct("copies", "hash", "class")).over(bucket)
-    rest = classed.withColumn("main", typical["class"]).where("class <> main")
-    return rest.withColumn("low", F.min("class").over(bucket)).withColumn("high", F.max("class").over(bucket)).where("low < high").select("bucket", "hash", "copies")
+    return classed.withColumn("low", F.min("class").over(bucket)).withColumn("high", F.max("class").over(bucket)).where("low < high").select("hash", "class").distinct()
+
+
+def _crossing(apart: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of different classes that share one of their rarest shingles and may be similar."""
+    group = Window.partitionBy("shingle")
+    tokens = apart.join(shingles, "hash").select("hash", "class", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = tokens.withColumn("lines", F.count("*").over(group)).where("lines > 1")
+    ordered = shared.groupBy("hash", "class", "n").agg(F.sort_array(F.collect_list(F.struct("lines", "shingle"))).alias("shared"))
+    single = F.col("n") - F.size("shared")  # shingles of no other line come first in the order
+    length = F.floor(F.col("n") * (1 - similarity) + 1e-6).cast("int") + 1 - single
+    prefixes = ordered.where(length > 0).select("hash", "class", "n", single.alias("single"), F.posexplode(F.slice("shared", F.lit(1), length)).alias("at", "token"))
+    met = prefixes.select("hash", "class", (F.col("n") - F.col("single") - F.col("at")).alias("left"), "n", F.col("token.shingle").alias("shingle"))
+    met = kept(met.withColumn("low", F.min("class").over(group)).withColumn("high", F.max("class").over(group)).where("low < high").drop("low", "high"))
+    other = met.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("hash", "class", "left", "n")))
+    enough = (1 + similarity) * F.least("left", "left_b") >= similarity * (F.col("n") + F.col("n_b")) - 1e-6
+    return met.join(other, "shingle").where("class < class_b").where(enough).select(F.col("hash").alias("a"), F.col("hash_b").alias("b")).distinct()
 
 
 def repeated_places(df: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -84,7 +100,7 @@ def repeated_places(df: DataFrame, similarity: float = 0.8) -> DataFrame:
     texts = _lines(docs).select("hash", "line", slot).join(slots, "slot", "left_semi").join(met, "hash", "left_semi").groupBy("hash").agg(F.first("line").alias("line"))
     shingles = kept(texts.select("hash", _shingles(F.col("line")).alias("shingles")))
     links = _linked(_stars(buckets), shingles, similarity)
-    more = _linked(_stars(_apart(buckets, components(links))), shingles, similarity)
+    more = _linked(_crossing(kept(_apart(buckets, components(links))), shingles, similarity), shingles, similarity)
     classed = lines.join(components(links.union(more)).withColumnRenamed("node", "hash"), "hash", "left").where("copies > 1 or component is not null").withColumn("class", F.coalesce("component", "hash"))
     keeper = classed.groupBy("class").agg(F.min(F.struct("first", "hash")).alias("keeper"))
     decided = classed.join(keeper, "class").select("hash", F.when(F.col("keeper.hash") == F.col("hash"), F.col("first")).alias("kept_in"))
