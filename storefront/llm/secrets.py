@@ -5,7 +5,7 @@ Four kinds of span are found, in code points with exclusive ends:
 * ``assign``: a password, secret, token or API key that is given a value of 12 or more characters
 * ``access``: an access key id, AKIA and at least 14 capitals or digits
 * ``hex``: 16 or more lower-case hexadecimal digits
-* ``random``: any other string of 16 or more key characters that looks random
+* ``random``: any other string of 16 or more key characters that looks random, or what the spans above leave of one
 
 For the last, two Markov models of neighbouring characters, one of random strings and one of
 ordinary words and identifiers, are trained from labelled samples; a string is reported when
@@ -65,6 +65,26 @@ def _strings(text: Column, fixed: Column) -> Column:
     return F.filter(_spans(text, STRING, 3), lambda s: ~F.exists(fixed, lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"])))
 
 
+def _rests(text: Column, fixed: Column) -> Column:
+    """What the fixed spans leave of long strings of key characters: whole strings, or the parts between and beside the spans."""
+
+    def rests(string: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            value = F.substring(string["value"], start - string["start"] + 1, end - start)
+            return F.array(F.struct(start.alias("start"), F.lit(3).alias("kind"), end.alias("end"), value.alias("value")))
+
+        def cut(state: Column, span: Column) -> Column:
+            parts = F.when(span["start"] > state["at"], F.concat(state["parts"], part(state["at"], span["start"]))).otherwise(state["parts"])
+            return F.struct(F.greatest(state["at"], span["end"]).alias("at"), parts.alias("parts"))
+
+        touching = F.filter(fixed, lambda f: (f["start"] < string["end"]) & (string["start"] < f["end"]))
+        none = F.expr("cast(array() as array<struct<start: int, kind: int, end: int, value: string>>)")
+        last = lambda s: F.when(s["at"] < string["end"], F.concat(s["parts"], part(s["at"], string["end"]))).otherwise(s["parts"])
+        return F.aggregate(touching, F.struct(string["start"].alias("at"), none.alias("parts")), cut, last)
+
+    return F.flatten(F.transform(_spans(text, STRING, 3), rests))
+
+
 def samples(df: DataFrame, most: int = SAMPLES) -> DataFrame:
     """Labelled strings from the texts: what the fixed patterns catch is random, other long strings are not.
 
@@ -109,7 +129,7 @@ def find(df: DataFrame, ratios: np.ndarray) -> DataFrame:
     """``df`` with ``secret_spans``: all spans by start and then kind."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     fixed = df.withColumn("_fixed_spans", fixed_spans(text))
-    random = F.filter(_strings(text, F.col("_fixed_spans")), lambda s: _advantage(s["value"], ratios) > MARGIN)
+    random = F.filter(_rests(text, F.col("_fixed_spans")), lambda s: _advantage(s["value"], ratios) > MARGIN)
     return fixed.withColumn("secret_spans", F.array_sort(F.concat("_fixed_spans", random))).drop("_fixed_spans")
 
 

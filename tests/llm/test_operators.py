@@ -169,6 +169,17 @@ def test_secrets_are_found_and_replaced(spark, docs, empty):
     assert secrets.find(empty, secrets.train(secrets.samples(empty))).count() == 0
 
 
+def test_what_a_fixed_span_leaves_of_a_random_string_is_found(spark):
+    # The address and its token are made up for the test.
+    draw = random.Random(8)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    labelled = [("".join(draw.choice(letters) for _ in range(24)), True) for _ in range(300)] + [("/".join(prose(i, 4).split(" ")), False) for i in range(300)]
+    ratios = secrets.train(spark.createDataFrame(labelled, "value string, random boolean"))
+    df = spark.createDataFrame([(1, "at river/of/stone/123456789012345678/kZ8xQ2mVb7Rt5WcY9LpDkZ8xQ2mVb7 end")], "doc_id long, text string")
+    assert secrets.find(df, ratios).select(secrets.listed(secrets.F.col("secret_spans"))).first()[0] == "hex:18:36,random:36:67"
+    assert secrets.redact(df, ratios).first().text == "at river/of/stone/[SECRET][SECRET] end"
+
+
 def held_out_accuracy(spark, score, texts) -> float:
     df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate(texts) if i % 4], "doc_id long, y int")
