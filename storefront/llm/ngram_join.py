@@ -77,7 +77,7 @@ def _longs(values: list[np.ndarray | None]) -> pa.Array:
 
 
 def _measured(source: DataFrame, classes: np.ndarray) -> DataFrame:
-    """doc_id, key and size n of each set; where the task sees the set for the first time, also its prefixes.
+    """doc_id, key and size n of each set; where the task first sees the set in a row with an id, also its prefixes.
 
     ``second`` and ``third``, the prefixes in two more orders, only serve to rule pairs out, so half of each hash will do.
     """
@@ -87,13 +87,15 @@ def _measured(source: DataFrame, classes: np.ndarray) -> DataFrame:
         for batch in batches:
             for first, block in texts.blocks(batch.column("text"), BLOCK_CHARS):
                 keys, sizes, rare, prefixes, others = [], [], [], [], ([], [])
-                for shingles in texts.shingle_sets(block):
+                named = batch.column("doc_id").slice(first, len(block)).is_valid().to_pylist()
+                for shingles, has_id in zip(texts.shingle_sets(block), named, strict=True):
                     key = _key(shingles) if len(shingles) else None
-                    new = key is not None and key not in seen
+                    new = has_id and key is not None and key not in seen
                     prefix, n = _ordered(shingles, classes, 1) if new else (None, None)
                     if len(seen) > 1_000_000:
                         seen.clear()
-                    seen.add(key)
+                    if new:
+                        seen.add(key)
                     keys.append(key)
                     sizes.append(len(shingles))
                     rare.append(n)

@@ -117,6 +117,12 @@ def test_similar_documents_equal_brute_force(spark, docs, empty):
     assert ngram_join.link_documents(empty).count() == 0
 
 
+def test_a_text_without_id_hides_no_equal_text(spark):
+    rows = [(None, prose(1, 60)), (1, prose(1, 60)), (2, prose(1, 60) + " at last")]
+    found = ngram_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {None: None, 1: 1, 2: 1}
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(50, 90)] + [(7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
