@@ -4,7 +4,7 @@ The tree is fitted on a bounded sample and every vector is filed in one of its l
 A query visits leaves best bin first: a priority queue always opens the nearest cell not
 yet opened.  How many leaves are visited is calibrated: for some queries the true
 neighbours are found by brute force over all vectors, and visits widen until they cover
-the wanted share of them.  Inside a leaf every vector is scored exactly, in double precision.
+the wanted share of them.  A query goes on while its leaves hold too few vectors.  Inside a leaf every vector is scored exactly, in double precision.
 
 Largest inner product becomes smallest distance by one more coordinate that lifts every
 vector to the same length.  Vectors that are null, zero, hold nulls or non-finite numbers, or
@@ -85,13 +85,14 @@ class Tree:
                 waiting += [(child, own[near == k]) for k, child in enumerate(self.children[node])]
         return out
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves, best bin first."""
-        out, queue = [], [(0.0, 0)]
-        while queue and len(out) < most:
+    def visits(self, query: np.ndarray, most: int, others: np.ndarray | None = None, k: int = 0) -> list[int]:
+        """The first ``most`` leaves, best bin first, and further ones until their ``others`` add up to k."""
+        out, queue, held = [], [(0.0, 0)], 0
+        while queue and (len(out) < most or held < k):
             _, node = heapq.heappop(queue)
             if self.leaf[node] >= 0:
                 out.append(self.leaf[node])
+                held += others[self.leaf[node]] if others is not None else 0
                 continue
             own = self.children[node]
             for distance, child in zip(((self.centres[own] - query) ** 2).sum(axis=1).tolist(), own, strict=True):
@@ -157,12 +158,15 @@ def search(df: DataFrame, is_query: Column, k: int = 20, recall: float = 0.97) -
     filed = kept(rows.mapInArrow(file, "vec_id long, embedding array<double>, leaf long"))
     queries = filed.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
     most = _visits_needed(filed, queries, tree, k, recall)
+    others = np.zeros(tree.leaves, np.int64)  # vectors in each leaf besides those of any one id
+    for leaf, n in filed.groupBy("leaf", "vec_id").count().groupBy("leaf").agg(F.sum("count") - F.max("count")).collect():
+        others[leaf] = n
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = _matrix(batch.column("query"))
             for at in range(0, batch.num_rows, 200):
-                leaves = [tree.visits(np.append(v, 0.0), most) for v in x[at:at + 200]]
+                leaves = [tree.visits(np.append(v, 0.0), most, others, k) for v in x[at:at + 200]]
                 owner = np.repeat(np.arange(at, at + len(leaves)), [len(v) for v in leaves])
                 yield pa.RecordBatch.from_arrays([batch.column("query_id").take(pa.array(owner)), pa.array(np.concatenate(leaves).astype(np.int64))], names=["query_id", "leaf"])
 

@@ -245,6 +245,15 @@ def test_fingerprints_add_up(spark, docs, empty):
     assert fingerprints.compare_with_edits(empty).count() == 0
 
 
+def test_queries_among_small_leaves_get_all_their_neighbours(spark):
+    draw = np.random.default_rng(4)
+    centres = np.eye(40) * 10
+    x = np.concatenate([centres[i] + draw.normal(size=(150 if i < 32 else 4, 40)) * 0.01 for i in range(40)])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = neighbours.search(df, (neighbours.F.col("vec_id") % 5 == 0) | (neighbours.F.col("vec_id") >= 4800)).groupBy("query_id").count().collect()
+    assert len(found) == 992 and {r["count"] for r in found} == {20}
+
+
 def test_neighbours_against_brute_force(spark):
     draw = np.random.default_rng(3)
     x = draw.normal(size=(3000, 16)) * draw.uniform(0.5, 2, (3000, 1))
