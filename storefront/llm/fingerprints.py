@@ -6,7 +6,8 @@ addition (``combine``), without the rest of the text.  The vector has two parts:
 
 * 8 lanes modulo 2**64, hashed from the paragraph's exact bytes: equal sums mean equal
   multisets of paragraphs;
-* 128 lanes modulo 2**16, in which every three neighbouring words add or take one: the angle
+* 128 lanes modulo 2**16, in which every three neighbouring words add or take one
+  (a line of fewer words does so as a whole): the angle
   between two such sums estimates how much of the wording two texts share.
 
 Null texts count as empty; an empty text is one empty paragraph.
@@ -47,7 +48,13 @@ def fingerprints(run: list[str]) -> list[bytes]:
     for k in range(RUN):
         joined = texts.mix(joined * np.uint64(3) + words[k:k + n])
     whole = line[:n] == line[len(line) - n:]
-    joined, owner = joined[whole], owner[:n][whole]
+    short = np.flatnonzero((counts > 0) & (counts < RUN))
+    start, alone = (np.cumsum(counts) - counts)[short], counts[short].astype(np.uint64)
+    for k in range(RUN - 1):
+        more = counts[short] > k
+        alone[more] = texts.mix(alone[more] * np.uint64(3) + words[start[more] + k])
+    joined = np.concatenate((joined[whole], alone))
+    owner = np.concatenate((owner[:n][whole], np.repeat(np.arange(len(run)), np.diff(first))[short]))
     lane = (joined & np.uint64(LIKE - 1)).astype(np.int64)
     sign = 1.0 - 2.0 * ((joined >> np.uint64(20)) & np.uint64(1)).astype(np.float64)
     like = np.bincount(owner * LIKE + lane, sign, len(run) * LIKE).astype(np.int64).astype("<i2").reshape(-1, LIKE)

@@ -245,6 +245,12 @@ def test_fingerprints_add_up(spark, docs, empty):
     assert fingerprints.compare_with_edits(empty).count() == 0
 
 
+def test_short_lines_count_for_likeness():
+    lines = [f"{w} {i}" if i % 2 else f"{w}{i}" for i, w in enumerate(WORDS)]
+    a, b, c = fingerprints.fingerprints(["\n".join(lines), "\n".join(lines[:-5]), "\n".join(x + "x" for x in lines)])
+    assert fingerprints.likeness(a, b) > 0.6 > 0.4 > fingerprints.likeness(a, c)
+
+
 def test_queries_among_small_leaves_get_all_their_neighbours(spark):
     draw = np.random.default_rng(4)
     centres = np.eye(40) * 10
