@@ -53,6 +53,22 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b if b in plain else next(others)): b for b in range(256)}
 
 
+@lru_cache(maxsize=1)
+def _other_words():
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    return ByteLevel(add_prefix_space=False, use_regex=True)
+
+
+def words_of(text: str) -> list[str]:
+    """The pieces of ``text`` that merges never cross."""
+    if text.isascii() or NOT_LATIN.search(text) is None:
+        return LATIN_WORDS.findall(text)
+    if UNSETTLED.search(text) is None:
+        return WORDS.findall(text)
+    return [text[a:b] for _, (a, b) in _other_words().pre_tokenize_str(text)]
+
+
 class Codec:
     """Encodes and decodes with the vocabulary and merges of one tokenizer file."""
 
@@ -86,7 +102,6 @@ class Codec:
         self.splitter = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.table: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.other_words = None
         self.path = path
 
     def _ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -183,17 +198,6 @@ class Codec:
         for w, g in zip(words, guesses, strict=True):
             self.table[w] = np.array(g, "<u4").tobytes()
 
-    def _words(self, text: str) -> list[str]:
-        if text.isascii() or NOT_LATIN.search(text) is None:
-            return LATIN_WORDS.findall(text)
-        if UNSETTLED.search(text) is None:
-            return WORDS.findall(text)
-        if self.other_words is None:
-            from tokenizers.pre_tokenizers import ByteLevel
-
-            self.other_words = ByteLevel(add_prefix_space=False, use_regex=True)
-        return [text[a:b] for _, (a, b) in self.other_words.pre_tokenize_str(text)]
-
     def _look_up(self, words: set[str]) -> None:
         """Make sure that the table has ``words``; when it is full, it becomes the older table and a new one begins."""
         new = [w for w in words if w not in self.table]
@@ -206,7 +210,7 @@ class Codec:
 
     def _encode_all(self, parts: list[str]) -> list[bytes]:
         """Ids of texts without special tokens."""
-        words = [self._words(p) for p in parts]
+        words = [words_of(p) for p in parts]
         self._look_up({w for ws in words for w in ws})
         return [b"".join(map(self.table.__getitem__, ws)) for ws in words]
 

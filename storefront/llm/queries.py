@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.llm import bpe, fingerprints, line_dedup, neighbours, ngram_join, packing, quality, secrets, toxicity
+from storefront.llm import bpe, fingerprints, line_dedup, neighbours, ngram_join, packing, quality, secrets, token_counts, toxicity, whitening
 from storefront.llm.common import crc_group
 
 
@@ -71,3 +71,14 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that another copy stands for."""
     return line_dedup.dedup_lines(table(spark, folder, "documents")).select("doc_id", "text", "lines_dropped")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's values on the eight main components, scaled to unit variance."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it exceeds a context of 1024 tokens."""
+    counts = token_counts.count_tokens(table(spark, folder, "documents"), bpe.tokenizer_file("byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
