@@ -6,8 +6,9 @@ Every distinct pre-token of the corpus is encoded once, and each text only needs
 how often it holds which.
 
 Few pre-tokens make up most of any text.  Those with at least one in ``SHARE`` of all
-occurrences, hence at most ``SHARE``, go to every task as a table; the others meet their
-counts in a join, where none of them is frequent enough to crowd a task.
+occurrences go to every task as a table: they are at most ``SHARE``, and about a fifteenth of
+that in natural text, however large the corpus.  The others meet their counts in a join,
+where none of them is frequent enough to crowd a task.
 
 Reads the JSON file of a byte-level BPE tokenizer whose splitter uses the usual English
 contractions pattern.  Its special tokens count as one where a text spells them out.
@@ -27,9 +28,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from storefront.llm import bpe, texts
-from storefront.llm.common import kept
+from storefront.llm.common import stored
 
-SHARE = 1 << 19
+SHARE = 1 << 22
 TABLE_WORDS = 300_000
 BLOCK_CHARS = 1 << 20
 
@@ -88,7 +89,7 @@ def count_tokens(df: DataFrame, path: str, share: int = SHARE) -> DataFrame:
     """doc_id, n_bytes (in UTF-8) and n_tokens of every row of ``df``."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     source = df.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
-    sizes = kept(piece_counts(source, path))
+    sizes = stored(piece_counts(source, path))
     least = (sizes.agg(F.sum("times")).first()[0] or 0) / share
     often = sizes.where(F.col("times") >= least).select("word", "n_tokens").toArrow()  # at most ``share`` rows
     known = dict(zip(often["word"].to_pylist(), often["n_tokens"].to_pylist(), strict=True))
@@ -116,7 +117,7 @@ def count_tokens(df: DataFrame, path: str, share: int = SHARE) -> DataFrame:
                                                  names=["row", "doc_id", "n_bytes", "word", "n"])
 
     kind = source.schema["doc_id"].dataType.simpleString()
-    parts = kept(source.mapInArrow(add_up, f"row long, doc_id {kind}, n_bytes long, word string, n long"))
+    parts = stored(source.mapInArrow(add_up, f"row long, doc_id {kind}, n_bytes long, word string, n long"))
     rare = parts.where("word is not null").join(sizes.where(F.col("times") < least).select("word", "n_tokens"), "word")
     both = parts.where("word is null").select("row", "doc_id", "n_bytes", "n").union(rare.select("row", "doc_id", "n_bytes", F.col("n") * F.col("n_tokens")))
     return both.groupBy("row", "doc_id", "n_bytes").agg(F.sum("n").alias("n_tokens")).drop("row")
