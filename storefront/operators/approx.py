@@ -7,6 +7,9 @@ the per-product sketches are then merged per reporting key.  A product listed
 twice in the catalogue merges its sketch twice, which weights it exactly as
 the enriched rows would.
 
+Viewers who did not buy are a set difference, which theta sketches can estimate.
+Those are built per category at once, as a visitor may meet it through many products.
+
 ``heavy_viewed_products`` needs no sketch: per-product view totals are
 already a small aggregate, so the threshold is applied to exact totals.
 ``sampled_daily_revenue`` estimates from a reproducible sample of lines.
@@ -24,6 +27,7 @@ from storefront.operators.etl import prepare_catalogue
 from storefront.operators.rollup import Measure, rollup
 
 HLL_LG_K = 14      # relative standard error about 0.8%
+THETA_LG_K = 15    # relative standard error about 0.6% of all visitors of either kind
 KLL_K = 2000       # normalised rank error well under 0.5%
 
 
@@ -52,6 +56,24 @@ def distinct_buyers_by_day(purchases: DataFrame, catalogue: DataFrame) -> DataFr
     return merged.select("date", F.hll_sketch_estimate("s").cast("long").alias("buyers"))
 
 
+def category_visitors(clicks: DataFrame, purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Theta sketches of each category's known viewers and buyers; merge them with ``theta_union_agg``.
+
+    Categories without a viewer are left out.
+    """
+    cat = prepare_catalogue(catalogue).select("product_id", "category")
+    seen = lambda facts, name: facts.where("user_id is not null").join(cat, "product_id").select("category", F.col("user_id").alias(name))
+    both = seen(clicks, "viewer").unionByName(seen(purchases, "buyer"), allowMissingColumns=True)
+    sketches = both.groupBy("category").agg(F.theta_sketch_agg("viewer", THETA_LG_K).alias("viewers"), F.theta_sketch_agg("buyer", THETA_LG_K).alias("buyers"))
+    return sketches.where(F.theta_sketch_estimate("viewers") > 0)
+
+
+def viewers_not_buying(sketches: DataFrame) -> DataFrame:
+    """Estimated viewers per category, and how many of them bought none of its products."""
+    left = F.theta_sketch_estimate(F.theta_difference("viewers", "buyers"))
+    return sketches.select("category", F.theta_sketch_estimate("viewers").cast("long").alias("viewers"), left.cast("long").alias("not_buying"))
+
+
 def price_quantiles(purchases: DataFrame, catalogue: DataFrame, quantiles=(0.5, 0.9, 0.99)) -> DataFrame:
     """Approximate price quantiles per category over enriched purchase lines."""
     sketches = purchases.groupBy("product_id").agg(F.kll_sketch_agg_double("price", KLL_K).alias("s"))

@@ -1,4 +1,4 @@
-"""The product recommender: explicit-feedback matrix factorisation with MLlib ALS.
+"""The product recommender: matrix factorisation with MLlib ALS, from purchases or from views.
 
 * ``ratings``: one (user, product, quantity) row per enriched purchase by a
   known buyer; repeat purchases stay separate ratings.
@@ -10,6 +10,8 @@
   window.
 * ``fit`` / ``predict`` / ``evaluate``: MLlib ALS with weighted-lambda
   regularisation, cold-start rows dropped, RMSE against a mean predictor.
+* ``view_counts``: how often each visitor viewed each product, evidence for
+  visitors who never bought (fit with ``implicit=True``).
 * ``recommend_*``: top-k products by factor dot product, mapped back to the
   64-bit ids; ``recommend_unseen`` excludes products a user already rated.
 """
@@ -41,6 +43,12 @@ def ratings(enriched_purchases: DataFrame) -> DataFrame:
         F.col("user_id").cast("long"), F.col("product_id").cast("long"), F.col("quantity").cast("int").alias("rating"))
 
 
+def view_counts(enriched_clicks: DataFrame) -> DataFrame:
+    """(user_id, product_id, rating) with the page views of every pair that has any."""
+    views = enriched_clicks.where(F.col("user_id").isNotNull()).groupBy("user_id", "product_id")
+    return views.agg(F.sum(F.col("page_views").cast("long")).alias("rating")).where("rating > 0")
+
+
 def split(rating_rows: DataFrame, train_weight: float = 0.8, seed: int = 42, method: str = "hash") -> DataFrame:
     """Every rating row once, with ``is_train``; about ``train_weight`` of rows train.
 
@@ -174,8 +182,12 @@ class Recommender:
 
 
 def fit(training: DataFrame, rank: int = 10, reg_param: float = 0.1, max_iter: int = 10, seed: int = 42,
-        blocks: int | None = None, ids: IdMaps | None = None) -> Recommender:
-    """Fit explicit ALS on (user_id, product_id, rating) rows.
+        blocks: int | None = None, ids: IdMaps | None = None, implicit: bool = False) -> Recommender:
+    """Fit ALS on (user_id, product_id, rating) rows.
+
+    By default the factors predict the ratings.  With ``implicit`` a rating is
+    evidence, not an opinion: the factors predict 1 for every pair with a
+    rating and 0 for all others, and a pair weighs 1 + rating.
 
     Regularisation is weighted by each user's and product's rating count, as
     in ALS-WR.  ``blocks`` sets the user and item block counts; by default
@@ -186,7 +198,7 @@ def fit(training: DataFrame, rank: int = 10, reg_param: float = 0.1, max_iter: i
     ids = ids or IdMaps.of(training)
     indexed = ids.to_index(training).select(USER, ITEM, F.col("rating").cast("float").alias("rating"))
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed, userCol=USER, itemCol=ITEM,
-              ratingCol="rating", coldStartStrategy="drop", implicitPrefs=False, nonnegative=False)
+              ratingCol="rating", coldStartStrategy="drop", implicitPrefs=implicit, alpha=1.0, nonnegative=False)
     count, mean = training.agg(F.count("rating"), F.avg("rating")).first()
     if not count:
         return Recommender(NoModel(training.sparkSession), ids, None)

@@ -106,6 +106,22 @@ def revenue_by_category_day(purchases: DataFrame, catalogue: DataFrame | None =
     return out.select("date", "category", to_cents("total_revenue").alias("total_revenue"))
 
 
+LEVELS = {0: "product", 1: "week", 3: "category", 7: "total"}  # by grouping id
+
+
+def sales_subtotals(purchases: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
+    """Units and revenue in total, per category, per week (from Monday, UTC) within it and per product within that.
+
+    ``level`` tells a subtotal, whose further columns are NULL, from a category or week that is NULL itself.
+    """
+    day = utc_date(_ts(purchases))
+    parts = rollup(purchases, catalogue, {"week_start": F.date_sub(day, F.weekday(day))}, ["category"],
+                   [Measure("units", "sum", F.col("quantity").cast("long")), Measure("revenue", "sum", line_amount())], keep_product_id=True)
+    level = F.get(F.array(*(F.lit(LEVELS.get(i)) for i in range(8))), F.grouping_id().cast("int"))
+    sums = parts.rollup("category", "week_start", "product_id").agg(level.alias("level"), F.sum("units").alias("units"), to_cents(F.sum("revenue")).alias("revenue"))
+    return sums.select("level", "category", "week_start", "product_id", "units", "revenue")
+
+
 def top_products_per_category(purchases: DataFrame, catalogue: DataFrame | None = None, k: int = 3) -> DataFrame:
     """The k best sellers by units within each category, ranked 1..k."""
     units = rollup(purchases, catalogue, None, ["category", "product_name"],

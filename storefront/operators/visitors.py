@@ -86,6 +86,8 @@ def compare_groups(visitors: DataFrame, purchases: DataFrame, catalogue: DataFra
     of = {name: F.when(F.col("treated") == treated, F.col("value")) for name, treated in (("control", False), ("treatment", True))}
     sums = each.groupBy("metric").agg(*(f(c).alias(f"{name}_{what}") for name, c in of.items()
                                         for what, f in (("visitors", F.count), ("mean", F.mean), ("variance", F.var_samp))))
+    metrics = visitors.sparkSession.range(1).select(F.explode(F.array(F.lit("conversion"), F.lit("revenue"))).alias("metric"))  # also without visitors
+    sums = metrics.join(sums, "metric", "left").fillna(0, [f"{name}_visitors" for name in of])
     wide = 1.96 * F.sqrt(F.col("control_variance") / F.col("control_visitors") + F.col("treatment_variance") / F.col("treatment_visitors"))
     difference = F.col("treatment_mean") - F.col("control_mean")
     return sums.select("metric", "control_visitors", "treatment_visitors", "control_mean", "treatment_mean", difference.alias("difference"),

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storefront.operators import approx
 from storefront.plans.reports import catalogue, cleaned_clicks, cleaned_transactions
+from storefront.sources import files
+from storefront.sources.storage import fresh_dir
 
 
 def approx_distinct_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +18,13 @@ def approx_distinct_buyers_by_day(spark: SparkSession, data_dir: str) -> DataFra
     return approx.distinct_buyers_by_day(cleaned_transactions(spark, data_dir), catalogue(spark, data_dir))
 
 
+def approx_viewers_not_buying(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, about how many visitors viewed its products and how many of them bought none, from stored sketches."""
+    path = fresh_dir(spark, "category-visitors")
+    files.write_parquet(approx.category_visitors(cleaned_clicks(spark, data_dir), cleaned_transactions(spark, data_dir), catalogue(spark, data_dir)), path)
+    return approx.viewers_not_buying(files.read_parquet_dataset(spark, path))
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.price_quantiles(cleaned_transactions(spark, data_dir), catalogue(spark, data_dir))
 

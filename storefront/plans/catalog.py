@@ -49,3 +49,23 @@ SELECT t.user_id, t.product_id, t.price, t.quantity, t.timestamp AS transaction_
        cur.category, cur.name AS product_name, cur.features
 FROM ({q.CLEAN_TRANSACTIONS}) t JOIN cur ON t.product_id = cur.product_id
 """
+
+
+def enrich_with_catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases with the catalogue as it was when each was made, so that later changes do not rewrite past sales."""
+    purchases = etl.clean_transactions(etl.type_transactions(read_table(spark, data_dir, "purchase_log")))
+    return catalog.enrich_as_of(purchases, read_table(spark, data_dir, "products"), read_table(spark, data_dir, "catalog_changes"))
+
+
+ENRICH_WITH_CATALOG_HISTORY_SQL = f"""
+WITH t AS (SELECT *, row_number() OVER () AS n FROM ({q.CLEAN_TRANSACTIONS}) WHERE timestamp IS NOT NULL),
+changes AS (SELECT *, timezone('UTC', changed_at) AS valid_from FROM catalog_changes WHERE op IN ('insert', 'update', 'delete')),
+latest AS (SELECT t.n, c.* FROM t JOIN changes c ON t.product_id = c.product_id AND c.valid_from <= t.timestamp
+           QUALIFY row_number() OVER (PARTITION BY t.n ORDER BY c.valid_from DESC, c.change_id DESC) = 1)
+SELECT t.user_id, t.product_id, t.price, t.quantity, t.timestamp AS transaction_timestamp,
+       l.category, l.name AS product_name, l.features, l.valid_from
+FROM t JOIN latest l ON t.n = l.n WHERE l.op <> 'delete'
+UNION ALL
+SELECT t.user_id, t.product_id, t.price, t.quantity, t.timestamp, p.category, p.name, p.features, NULL
+FROM t JOIN products p ON t.product_id = p.product_id WHERE t.n NOT IN (SELECT n FROM latest)
+"""

@@ -274,6 +274,20 @@ SELECT 'transactions_enriched', COUNT(*), COUNT(*), TRUE, TRUE FROM ({q.ENRICHED
 """
 
 
+def enriched_tables_by_product(spark: SparkSession, data_dir: str, buckets: int = 64) -> DataFrame:
+    """Store both enriched datasets as tables bucketed by product; each product's bucket and rows, read back from them.
+
+    Later jobs join ``clicks_by_product`` and ``transactions_by_product`` on product_id without moving a row.
+    """
+    out = fresh_dir(spark, "by-product")
+    tables = {"clicks_by_product": enrich_clicks, "transactions_by_product": enrich_transactions}
+    for table, enriched in tables.items():
+        files.write_bucketed(enriched(spark, data_dir), table, f"{out}/{table}", "product_id", buckets)
+    clicks, purchases = (spark.table(t).groupBy("product_id").agg(F.count(F.lit(1)).alias(name)) for t, name in zip(tables, ("clicks", "purchases"), strict=True))
+    counts = clicks.join(purchases, "product_id", "full")
+    return counts.select("product_id", files.bucket_of("product_id", buckets).alias("bucket"), *(F.coalesce(c, F.lit(0)).alias(c) for c in ("clicks", "purchases")))
+
+
 # --------------------------------------------------------- file formats
 
 def parquet_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,6 +369,19 @@ SELECT user_id, product_id, price, quantity, timestamp, timezone('UTC', received
 """
 
 
+def read_exports(spark: SparkSession, clicks_path: str, purchases_path: str) -> DataFrame:
+    """Click exports (CSV) and purchase exports (JSON Lines) of several systems as one typed relation.
+
+    The click files may order their columns differently, and numbers may stand plain,
+    quoted or with a zero fraction.  ``source`` is 'clicks' or 'transactions'; columns that a
+    source lacks are NULL, and so is a field whose text is no value of its type.
+    """
+    clicks = etl.type_clicks(files.read_csv(spark, clicks_path, schemas.CLICK_LOG, multi_line=False))
+    purchases = etl.type_transactions(files.read_json_lines(spark, purchases_path, schemas.PURCHASE_LOG))
+    both = clicks.withColumn("source", F.lit("clicks")).unionByName(purchases.withColumn("source", F.lit("transactions")), allowMissingColumns=True)
+    return both.select("source", "user_id", "product_id", "page_views", "price", "quantity", "timestamp")
+
+
 # ------------------------------------------------------------------- SQL
 
 VIEWS_BY_CATEGORY_TEXT = "SELECT category, SUM(page_views) AS total_page_views FROM clicks GROUP BY category"

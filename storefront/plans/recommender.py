@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.operators import etl, recommend
+from storefront.operators import baskets, etl, recommend
 from storefront.operators.similarity import similar
 from storefront.plans import sql_parts as q
-from storefront.plans.reports import catalogue, cleaned_transactions
+from storefront.plans.reports import catalogue, cleaned_clicks, cleaned_transactions
 from storefront.sources import files
 from storefront.sources.storage import fresh_dir, shared_dir
 
@@ -130,6 +130,29 @@ def recommendations_enriched(spark: SparkSession, data_dir: str, k: int = K) ->
         "user_id", "rank", "product_id", "product_name", "category", "rating")
 
 
+def recommend_from_views(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
+    """Top-k products for every known visitor, learned from page views, so visitors who never bought get some too."""
+    shared_dir(spark)
+    views = recommend.view_counts(etl.enrich_clicks(cleaned_clicks(spark, data_dir), catalogue(spark, data_dir))).checkpoint()
+    rec = recommend.fit(views, rank=RANK, reg_param=REG, max_iter=ITERS, seed=SEED, implicit=True)
+    return recommend.recommend_flat(rec, k).withColumnRenamed("rating", "score").select("user_id", "rank", "product_id", "score")
+
+
+def bought_together(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
+    """For each product the k others most often bought by the same buyer on the same day."""
+    return baskets.bought_together(cleaned_transactions(spark, data_dir), catalogue(spark, data_dir), k)
+
+
+BOUGHT_TOGETHER_SQL = f"""
+WITH basket AS (SELECT DISTINCT user_id, CAST(timestamp AS DATE) AS date, product_id FROM ({q.CLEAN_TRANSACTIONS})
+                WHERE user_id IS NOT NULL AND timestamp IS NOT NULL AND product_id IN (SELECT product_id FROM products)),
+pairs AS (SELECT a.product_id, b.product_id AS other_product_id, COUNT(*) AS baskets
+          FROM basket a JOIN basket b ON a.user_id = b.user_id AND a.date = b.date AND a.product_id <> b.product_id GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY baskets DESC, other_product_id) AS rank FROM pairs)
+SELECT product_id, CAST(rank AS INTEGER) AS rank, other_product_id, baskets FROM ranked WHERE rank <= 5
+"""
+
+
 def similar_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     rec, _, _ = _fitted(spark, data_dir)
     return similar(rec.product_factors(), k=k, rank=RANK)

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefront.functions.times import utc_date
-from storefront.operators import etl, reports
+from storefront.operators import activity, etl, reports
 from storefront.plans import sql_parts as q
+from storefront.sources import files
+from storefront.sources.storage import fresh_dir
 from storefront.sources.tables import read_table
 
 
@@ -128,6 +130,39 @@ SELECT category, CAST(rank AS INTEGER) AS rank, product_id, product_name, total_
 """
 
 
+def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales report with subtotals by category, week and product."""
+    return reports.sales_subtotals(cleaned_transactions(spark, data_dir), catalogue(spark, data_dir))
+
+
+_WEEKLY = f"SELECT *, CAST(date_trunc('week', transaction_timestamp) AS DATE) AS week_start FROM ({q.ENRICHED_TRANSACTIONS})"
+
+SALES_SUBTOTALS_SQL = f"""
+SELECT CASE GROUPING_ID(category, week_start, product_id) WHEN 0 THEN 'product' WHEN 1 THEN 'week' WHEN 3 THEN 'category' ELSE 'total' END AS level,
+       category, week_start, product_id, CAST(SUM(quantity) AS BIGINT) AS units, {q.REVENUE} AS revenue
+FROM ({_WEEKLY}) GROUP BY ROLLUP (category, week_start, product_id)
+"""
+
+
+def active_buyers(spark: SparkSession, data_dir: str, days: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Distinct buyers in the last 1, 7 and 30 days at each date with a purchase, answered from stored daily summaries."""
+    path = fresh_dir(spark, "daily-buyers")
+    files.write_parquet(activity.daily_buyers(cleaned_transactions(spark, data_dir), catalogue(spark, data_dir)), path)
+    summary = files.read_parquet_dataset(spark, path)
+    ends = summary.select(F.col("date").alias("last"), F.explode(F.array(*map(F.lit, days))).alias("days"))
+    asked = ends.select(F.date_sub("last", F.col("days") - 1).alias("first"), "last", "days")
+    return activity.buyers_in(summary, asked).select(F.col("last").alias("date"), "days", "buyers")
+
+
+ACTIVE_BUYERS_SQL = f"""
+WITH bought AS (SELECT DISTINCT user_id, CAST(timestamp AS DATE) AS date FROM ({q.CLEAN_TRANSACTIONS})
+                WHERE user_id IS NOT NULL AND timestamp IS NOT NULL AND product_id IN (SELECT product_id FROM products)),
+asked AS (SELECT DISTINCT date, unnest([1, 7, 30]) AS days FROM bought)
+SELECT a.date, a.days, COUNT(DISTINCT b.user_id) AS buyers
+FROM asked a JOIN bought b ON b.date <= a.date AND b.date > a.date - a.days GROUP BY 1, 2
+"""
+
+
 def buyer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.buyer_totals(cleaned_transactions(spark, data_dir), catalogue(spark, data_dir))
 

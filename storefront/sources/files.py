@@ -7,6 +7,7 @@
   Columns are bound by each file's own header, never by position.
 * JSON Lines omits NULL keys and writes NaN as ``NaN``; values are read as
   text and cast, so ``"9.5"``, ``2.0`` and ``"2"`` are numbers too.
+* Bucketed tables keep the rows of a key together, so that joins on it need no shuffle.
 * Parquet overwrites replace a dataset in one job commit; a failed write
   leaves no success marker, and ``read_parquet_dataset`` refuses a folder
   without one.
@@ -14,13 +15,16 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+HEADERS_AT_ONCE = 16
+
 _CSV_TEXT = {
     "header": "true",
     "quote": '"',
@@ -44,13 +48,16 @@ def _typed(column: Column, kind: T.DataType) -> Column:
     return column.try_cast(kind)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The CSV files under ``path``, grouped by their first line."""
-    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
-    # A file's first block is read by one task in order, so its first row is the header.
-    headers = lines.where("file_block_start = 0").groupBy("file_path").agg(F.first("value").alias("header"))
-    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).orderBy("header")
-    return [[unquote(f) for f in row["files"]] for row in groups.collect()]
+def _files_by_header(reader: DataFrameReader, path: str) -> list[list[str]]:
+    """The CSV files under ``path``, grouped by their column names; of each file only the start is read."""
+    files = sorted(unquote(f) for f in reader.text(path).inputFiles())
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        headers = pool.map(lambda file: tuple(reader.csv(file).columns), files)
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file, header in zip(files, headers, strict=True):
+        if header:
+            groups.setdefault(header, []).append(file)
+    return list(groups.values())
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True, one_header: bool = False) -> DataFrame:
@@ -59,15 +66,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
     Every field is read as text and then cast; a value that cannot be cast
     becomes NULL.  A column named in ``schema`` but missing from the header is NULL.
 
-    Files may differ in their column order; finding their headers takes one more
-    pass over them.  ``one_header`` saves that pass where all files come from one
-    writer; the read then fails if a file's header differs after all.  Large files
+    Files may differ in their column order; the start of each is read first to
+    find its header, in a small job of its own.  ``one_header`` saves these where all files come
+    from one writer; the read then fails if a file's header differs after all.  Large files
     are split among tasks only without ``multi_line``, which values holding line
     breaks need.
     """
     reader = spark.read.options(**_CSV_TEXT).option("multiLine", multi_line).option("nullValue", None).option("enforceSchema", False)
     parts = []
-    for group in [path] if one_header else _files_by_header(spark, path):
+    for group in [path] if one_header else _files_by_header(reader, path):
         raw = reader.csv(group)
         present = set(raw.columns)
         text = {f.name: F.col(f"`{f.name}`") if f.name in present else F.lit(None).cast("string") for f in schema.fields}
@@ -117,6 +124,21 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     w.parquet(path)
 
 
+def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int) -> None:
+    """Write ``df`` as the session's table ``table``, replacing it, with all rows of a ``key`` in one of ``buckets``.
+
+    Tables bucketed alike join on ``key`` without a shuffle.  The rows of a bucket are
+    gathered first, so it has few files, and the bucket of a very frequent key is written by several tasks.
+    """
+    dealt = df.withColumn("__bucket", bucket_of(key, buckets)).hint("rebalance", "__bucket").drop("__bucket")
+    dealt.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    """The number of the bucket, from 0, that holds a row."""
+    return F.pmod(F.hash(key), F.lit(buckets)).cast("int")
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a dataset whose writing job committed (it has ``_SUCCESS``)."""
     from pyspark.errors import AnalysisException

@@ -75,3 +75,15 @@ def test_full_sample_gives_exact_daily_revenue(odd):
     from storefront.operators import reports
     exact = {r.date: r.total_revenue for r in reports.revenue_by_day(purchases, products).collect() if r.date}
     assert sampled == exact
+
+
+def test_viewers_who_did_not_buy(odd):
+    clicks, purchases, catalogue = odd
+    found = {r.category: r for r in approx.viewers_not_buying(approx.category_visitors(clicks, purchases, catalogue)).collect()}
+    people = lambda rows: {(r.category, r.user_id) for r in rows.where("user_id is not null").select("category", "user_id").distinct().collect()}
+    viewers, buyers = people(etl.enrich_clicks(clicks, catalogue)), people(etl.enrich_transactions(purchases, catalogue))
+    assert set(found) == {c for c, _ in viewers}
+    for category, row in found.items():
+        seen, bought = ({u for c, u in side if c == category} for side in (viewers, buyers))
+        allowed = max(2, 0.05 * len(seen | bought))
+        assert abs(row.viewers - len(seen)) <= allowed and abs(row.not_buying - len(seen - bought)) <= allowed

@@ -2,12 +2,13 @@
 
 import datetime as dt
 import math
+import os
 
 from pyspark.sql import functions as F
 
 from storefront import schemas
 from storefront.operators import etl
-from storefront.plans.etl import verify_written
+from storefront.plans.etl import read_exports, verify_written
 from storefront.sources import files
 from tests import fixtures
 
@@ -97,3 +98,19 @@ def test_sql_over_views_runs_callers_text(spark):
     out = files.sql_over_views(spark, {"clicks": clicks, "transactions": tx},
                                "SELECT COUNT(*) AS n FROM clicks JOIN transactions USING (product_id)")
     assert out.first().n == clicks.join(tx, "product_id").count()
+
+
+def test_exports_in_mixed_forms(spark, scratch):
+    # Made-up exports of three systems, with text where numbers belong.
+    clicks = {"a": "user_id,product_id,timestamp,page_views\n9007199254740993,2,2024-03-01T08:00:00,3\n,x,never,many\n", "b": "page_views,timestamp,product_id,user_id\n3,2024-03-01 08:00:00,2,9007199254740993\n", "c": ""}
+    os.makedirs(f"{scratch}/clicks")
+    for name, text in clicks.items():
+        with open(f"{scratch}/clicks/{name} 1.csv", "w") as f:
+            f.write(text)
+    lines = ['{"user_id": 1, "product_id": "2", "price": "9.5", "quantity": "2.0", "timestamp": "2024-03-01 08:00:00"}', '{"user_id": 1, "price": NaN, "quantity": "two", "timestamp": "2024-03-01T08:00:00"}']
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(f"{scratch}/purchases")
+    found = read_exports(spark, f"{scratch}/clicks", f"{scratch}/purchases").withColumn("timestamp", F.unix_seconds("timestamp"))
+    at = 1709280000
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, [
+        ("clicks", 2**53 + 1, 2, 3, None, None, at), ("clicks", 2**53 + 1, 2, 3, None, None, at), ("clicks", None, None, None, None, None, None),
+        ("transactions", 1, 2, None, 9.5, 2, at), ("transactions", 1, None, None, float("nan"), None, None)]))

@@ -147,3 +147,22 @@ def test_no_ratings_give_empty_results_and_null_errors(spark):
     row = recommend.rmse_of(recommend.predict(rec, none), rec.mean_rating).first()
     assert (row.scored_rows, row.rmse, row.baseline_rmse) == (0, None, None)
     assert rec.factors().count() == 0 and recommend.recommend_all(rec, 5).count() == 0
+
+
+def test_views_are_weighed_as_evidence(spark):
+    """The user factors solve the weighted least squares problem that the fitted product factors leave."""
+    draw = np.random.default_rng(8)
+    big = 2**40
+    rows = [(big + u, p, int(v)) for u in range(30) for p in range(20) if (v := draw.poisson(0.6 if u % 2 == p % 2 else 0.1) * 3)]
+    views = recommend.view_counts(spark.createDataFrame([(u, p, v - 1) for u, p, v in rows] + [(u, p, 1) for u, p, _ in rows] + [(None, 1, 5), (big, 19, None), (big + 1, 77, 0)],
+                                                        "user_id long, product_id long, page_views int"))
+    assert sorted(map(tuple, views.collect())) == sorted(rows)
+    rec = recommend.fit(views, rank=4, reg_param=0.1, max_iter=10, seed=42, implicit=True)
+    users, products = _factors(rec.user_factors()), _factors(rec.product_factors())
+    items = sorted(products)
+    y = np.array([products[i] for i in items], float)
+    for user, x in users.items():
+        seen = {p: v for u, p, v in rows if u == user}
+        v = np.array([seen.get(i, 0) for i in items], float)
+        want = np.linalg.solve(y.T @ ((1 + v)[:, None] * y) + 0.1 * len(seen) * np.eye(4), y.T @ ((1 + v) * (v > 0)))
+        assert np.allclose(x, want, atol=1e-3)

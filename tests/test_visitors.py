@@ -23,5 +23,7 @@ def test_groups_are_compared_per_visitor(spark):
     assert (revenue.control_mean, revenue.treatment_mean, revenue.difference) == (5.0, 10.0, 5.0)
     assert revenue.ci_high == pytest.approx(5 + 1.96 * (2 / 2 + 200 / 2) ** 0.5)
     assert (conversion.control_mean, conversion.treatment_mean, conversion.control_visitors) == (1.0, 0.5, 2)
+    nobody = {r.metric: r for r in visitors.compare_groups(groups.limit(0), bought, fixtures.products(spark)).collect()}
+    assert set(nobody) == {"revenue", "conversion"} and {r.control_visitors for r in nobody.values()} == {0} and nobody["revenue"].control_mean is None
     alone = visitors.compare_groups(groups.where("user_id < 3"), bought, fixtures.products(spark)).first()
     assert alone.ci_low is None and alone.difference is not None
