@@ -6,13 +6,14 @@ the four meet in a bucket: at a similarity of 0.8 that finds well over nine pair
 
 In a bucket every line is first compared with the most frequent one, exactly, by Jaccard
 similarity.  Where a bucket's lines are then still in several classes, its lines meet again by
-their rarest shingles: of two similar sets of n and m shingles, the rarest n - ceil(0.8 n) + 1
-and m - ceil(0.8 m) + 1 have one in common, so every pair of a bucket that may be similar is
+their smallest shingles: of two similar sets of n and m shingles, the n - ceil(0.8 n) + 1
+and m - ceil(0.8 m) + 1 smallest have one in common, so every pair of a bucket that may be similar is
 compared or already linked through others.  Linked lines form components, and each component
 keeps its first line: the one in the smallest doc_id, and there the first place.
 
 Blank lines stay.  Rows that share a doc_id count as one document; rows without an id, null
-texts and empty texts stay as they are.  Everything runs as SQL expressions.
+texts and empty texts stay as they are.  Everything runs as SQL expressions.  Joins move lines,
+not their shingles, which are several times as large and made where they are needed.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storefront.llm.common import kept
+from storefront.llm.common import stored
 from storefront.llm.components import components
 
 SIZE = 10
@@ -47,72 +48,77 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where("trim(line) <> ''").withColumn("hash", F.xxhash64("line"))
 
 
-def _stars(buckets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each bucket's most frequent line and every other."""
-    typical = F.max(F.struct("copies", "hash")).over(Window.partitionBy("bucket"))
-    return buckets.withColumn("a", typical["hash"]).where("a <> hash").select("a", F.col("hash").alias("b")).distinct()
+def _linked(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of line hashes whose lines are similar."""
+    side = lambda name: lines.select(F.col("hash").alias(name), F.col("line").alias(f"line_{name}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
 
+    def similar(sets: Column) -> Column:
+        common, sizes = F.size(F.array_intersect(sets["a"], sets["b"])), F.size(sets["a"]) + F.size(sets["b"])
+        return common * (1 + similarity) >= similarity * sizes - 1e-6
 
-def _linked(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
-    side = lambda name: shingles.select(F.col("hash").alias(name), F.col("shingles").alias(f"of_{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    common = both.select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("common"), (F.size("of_a") + F.size("of_b")).alias("sizes"))
-    return kept(common.where(F.col("common") >= similarity * (F.col("sizes") - F.col("common"))).select("a", "b"))
+    # The transform binds both sets, so that they are made once.
+    sets = F.array(F.struct(_shingles(F.col("line_a")).alias("a"), _shingles(F.col("line_b")).alias("b")))
+    return stored(both.where(F.get(F.transform(sets, similar), F.lit(0))).select("a", "b"))
 
 
-def _apart(buckets: DataFrame, classes: DataFrame) -> DataFrame:
-    """hash and class of the lines in buckets that hold several classes."""
+def _crossing(buckets: DataFrame, classes: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of one bucket but different classes that share one of their smallest shingles and may be similar."""
     bucket = Window.partitionBy("bucket")
-    classed = buckets.join(classes.select(F.col("node").alias("hash"), "component"), "hash", "left").withColumn("class", F.coalesce("component", "hash"))
-    return classed.withColumn("low", F.min("class").over(bucket)).withColumn("high", F.max("class").over(bucket)).where("low < high").select("hash", "class").distinct()
-
-
-def _crossing(apart: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of different classes that share one of their rarest shingles and may be similar."""
-    group = Window.partitionBy("shingle")
-    tokens = apart.join(shingles, "hash").select("hash", "class", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    shared = tokens.withColumn("lines", F.count("*").over(group)).where("lines > 1")
-    ordered = shared.groupBy("hash", "class", "n").agg(F.sort_array(F.collect_list(F.struct("lines", "shingle"))).alias("shared"))
-    single = F.col("n") - F.size("shared")  # shingles of no other line come first in the order
-    length = F.floor(F.col("n") * (1 - similarity) + 1e-6).cast("int") + 1 - single
-    prefixes = ordered.where(length > 0).select("hash", "class", "n", single.alias("single"), F.posexplode(F.slice("shared", F.lit(1), length)).alias("at", "token"))
-    met = prefixes.select("hash", "class", (F.col("n") - F.col("single") - F.col("at")).alias("left"), "n", F.col("token.shingle").alias("shingle"))
-    met = kept(met.withColumn("low", F.min("class").over(group)).withColumn("high", F.max("class").over(group)).where("low < high").drop("low", "high"))
-    other = met.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("hash", "class", "left", "n")))
+    classed = buckets.join(classes.withColumnRenamed("node", "hash"), "hash", "left").select("bucket", "hash", F.coalesce("component", "hash").alias("class"))
+    apart = stored(classed.withColumn("low", F.min("class").over(bucket)).withColumn("high", F.max("class").over(bucket)).where("low < high").drop("low", "high"))
+
+    def smallest(found: Column) -> Column:
+        length = F.floor(F.size(found) * (1 - similarity) + 1e-6).cast("int") + 1
+        return F.transform(F.slice(F.sort_array(found), F.lit(1), length), lambda x, i: F.struct(x.alias("shingle"), F.size(found).alias("n"), (F.size(found) - i).alias("left")))
+
+    prefixes = F.explode(F.get(F.transform(F.array(_shingles(F.col("line"))), smallest), F.lit(0)))
+    cut = lines.join(apart.select("hash").distinct(), "hash", "left_semi").select("hash", prefixes.alias("p")).select("hash", "p.*")
+    place = Window.partitionBy("bucket", "shingle")
+    met = stored(apart.join(cut, "hash").withColumn("low", F.min("class").over(place)).withColumn("high", F.max("class").over(place)).where("low < high").drop("low", "high"))
+    other = met.select("bucket", "shingle", *(F.col(c).alias(f"{c}_b") for c in ("hash", "class", "left", "n")))
     enough = (1 + similarity) * F.least("left", "left_b") >= similarity * (F.col("n") + F.col("n_b")) - 1e-6
-    return met.join(other, "shingle").where("class < class_b").where(enough).select(F.col("hash").alias("a"), F.col("hash_b").alias("b")).distinct()
+    return met.join(other, ["bucket", "shingle"]).where("class < class_b").where(enough).select(F.col("hash").alias("a"), F.col("hash_b").alias("b")).distinct()
 
 
 def repeated_places(df: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """doc_id and ``dropped``, the places (from 0) of the lines that another copy stands for."""
+    """doc_id and ``dropped``, the places (from 0, in order) of the lines that another copy stands for."""
     docs = df.select("doc_id", F.col("text").cast("string").alias("text"))
-    signed = _lines(docs).select("doc_id", "hash", _shingles(F.col("line")).alias("shingles"))
-    least = F.slice(F.sort_array("shingles"), 1, KEPT_HASHES)
-    copies = signed.select("doc_id", "hash", least.alias("least")).select("doc_id", "hash", *(F.get("least", F.lit(i)).alias(f"s{i}") for i in range(KEPT_HASHES)))
-    lines = kept(copies.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), *(F.min(f"s{i}").alias(f"s{i}") for i in range(KEPT_HASHES))))
-    pairs = F.array(*(F.when(F.col(f"s{j}").isNotNull(), F.xxhash64(f"s{i}", f"s{j}")) for i, j in combinations(range(KEPT_HASHES), 2)))
+    own = [f"s{i}" for i in range(KEPT_HASHES)]
+    least = _lines(docs).select("doc_id", "hash", F.slice(F.sort_array(_shingles(F.col("line"))), 1, KEPT_HASHES).alias("least"))
+    signed = least.select("doc_id", "hash", *(F.get("least", F.lit(i)).alias(s) for i, s in enumerate(own)))
+    lines = stored(signed.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), *(F.min(s).alias(s) for s in own)))
+    pairs = F.array(*(F.when(F.col(b).isNotNull(), F.xxhash64(a, b)) for a, b in combinations(own, 2)))
     keys = F.when(F.col("s1").isNull(), F.array("s0")).otherwise(F.array_compact(pairs))
-    signed = lines.select("hash", "copies", F.explode(keys).alias("bucket"))
-    buckets = kept(signed.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").drop("n"))
+    bucket = Window.partitionBy("bucket")
+    placed = lines.select("hash", "copies", F.explode(keys).alias("bucket")).withColumn("n", F.count("*").over(bucket))
+    buckets = stored(placed.withColumn("typical", F.max(F.struct("copies", "hash")).over(bucket)["hash"]).where("n > 1").select("bucket", "hash", "typical"))
     met = buckets.select("hash").distinct()
     slot = F.pmod("hash", F.lit(SLOTS)).alias("slot")
     slots = F.broadcast(met.select(slot).distinct())  # at most SLOTS numbers; keeps most other lines out of the shuffle
-    texts = _lines(docs).select("hash", "line", slot).join(slots, "slot", "left_semi").join(met, "hash", "left_semi").groupBy("hash").agg(F.first("line").alias("line"))
-    shingles = kept(texts.select("hash", _shingles(F.col("line")).alias("shingles")))
-    links = _linked(_stars(buckets), shingles, similarity)
-    more = _linked(_crossing(kept(_apart(buckets, components(links))), shingles, similarity), shingles, similarity)
+    texts = stored(_lines(docs).select("hash", "line", slot).join(slots, "slot", "left_semi").join(met, "hash", "left_semi").groupBy("hash").agg(F.first("line").alias("line")))
+    links = _linked(buckets.where("typical <> hash").select(F.col("typical").alias("a"), F.col("hash").alias("b")).distinct(), texts, similarity)
+    more = _linked(_crossing(buckets, components(links), texts, similarity), texts, similarity)
     classed = lines.join(components(links.union(more)).withColumnRenamed("node", "hash"), "hash", "left").where("copies > 1 or component is not null").withColumn("class", F.coalesce("component", "hash"))
     keeper = classed.groupBy("class").agg(F.min(F.struct("first", "hash")).alias("keeper"))
     decided = classed.join(keeper, "class").select("hash", F.when(F.col("keeper.hash") == F.col("hash"), F.col("first")).alias("kept_in"))
-    copies = _lines(docs).select("doc_id", "place", "hash").join(decided, "hash").groupBy("doc_id", "hash", "kept_in").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    # Places are gathered before the join, so that adaptive execution can split the copies of a common line.
+    copies = _lines(docs).groupBy("doc_id", "hash").agg(F.sort_array(F.collect_list("place")).alias("places")).join(decided, "hash")
     dropped = F.when(F.col("doc_id") == F.col("kept_in"), F.slice("places", 2, F.size("places"))).otherwise(F.col("places"))
-    return copies.select("doc_id", dropped.alias("places")).where("size(places) > 0").groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("dropped"))
+    return copies.select("doc_id", dropped.alias("places")).where("size(places) > 0").groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list("places"))).alias("dropped"))
 
 
 def dedup_lines(df: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``df`` with repeated lines cut from ``text``, and ``lines_dropped``, their number (replacing a column of that name)."""
     joined = df.join(repeated_places(df, similarity).withColumnRenamed("dropped", "_dropped_places"), "doc_id", "left").select(*df.columns, "_dropped_places")
     places = F.col("_dropped_places")
-    left = F.array_join(F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains(places, i)), "\n")
-    cut = joined.withColumn("text", F.when(places.isNull(), F.col("text")).otherwise(left))
-    return cut.withColumn("lines_dropped", F.when(places.isNull(), F.lit(0)).otherwise(F.size(places))).drop("_dropped_places")
+
+    def left(lines: Column) -> Column:
+        """The runs of lines between the dropped ones."""
+        starts, ends = F.concat(F.array(F.lit(-1)), places), F.concat(places, F.array(F.size(lines)))
+        return F.flatten(F.zip_with(starts, ends, lambda a, b: F.slice(lines, a + 2, F.greatest(b - a - 1, F.lit(0)))))
+
+    # The outer transform binds the lines, so that they are split once.
+    cut = F.array_join(F.get(F.transform(F.array(F.split("text", "\n", -1)), left), F.lit(0)), "\n")
+    out = joined.withColumn("text", F.when(places.isNull(), F.col("text")).otherwise(cut))
+    return out.withColumn("lines_dropped", F.when(places.isNull(), F.lit(0)).otherwise(F.size(places))).drop("_dropped_places")
