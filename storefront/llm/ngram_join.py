@@ -10,7 +10,9 @@ documents share thus stay out of the prefixes.
 Equal sets count as one node.  In a group of near copies, all are first compared with
 its most typical member (the one with the fewest rare shingles); after that only pairs whose
 classes are still apart are looked at, so no link between classes is missed and the
-pairs within a class are never listed.
+pairs within a class are never listed.  Where many unlike documents share a shingle, such as
+one of a common passage, their pairs are not listed either: these documents meet again by their
+rarest shingles, by exact counts among them, which leaves such passages out.
 
 Null and empty texts have no shingles and are linked with nothing, and so are rows without an id.
 """
@@ -26,12 +28,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefront.llm import texts
-from storefront.llm.common import kept
+from storefront.llm.common import stored
 from storefront.llm.components import components
 
 BITS = 19
 SLICES = 32
 FEW_IDS = 1_000_000
+CROWD = 32
 BLOCK_CHARS = 1 << 20
 
 
@@ -130,40 +133,65 @@ def _may_link(n: str, at: str, m: str, there: str):
 
 def _few(numbers: DataFrame) -> DataFrame:
     """``numbers``, for a broadcast if they are counted to be few enough; else joins deal both sides by them."""
-    numbers = kept(numbers)
+    numbers = stored(numbers)
     return F.broadcast(numbers) if numbers.count() <= FEW_IDS else numbers
 
 
+def _sets_of(keys: DataFrame, docs: DataFrame, source: DataFrame) -> DataFrame:
+    """The whole sets with these keys, each made from one of its documents."""
+    chosen = _few(docs.where("doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(keys, "key").select("doc_id").distinct())
+    return stored(_sets(source.join(chosen, "doc_id")).dropDuplicates(["key"]))
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, source: DataFrame) -> DataFrame:
     """The pairs (a, b) that share prefix shingles in the other orders too and are similar."""
     met = _few(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct())
     short = docs.where("second is not null").join(met, "key", "left_semi").groupBy("key").agg(F.first("second").alias("second"), F.first("third").alias("third"))
     side = lambda rows, name, *columns: rows.select(F.col("key").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
-    passed = kept(pairs.join(side(short, "a", "second", "third"), "a").join(side(short, "b", "second", "third"), "b")
-                  .where(F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")).select("a", "b"))
-    keys = passed.select(F.col("a").alias("key")).union(passed.select("b")).distinct()
-    chosen = _few(docs.where("doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(keys, "key").select("doc_id").distinct())
-    sets = kept(_sets(source.join(chosen, "doc_id")))
+    passed = stored(pairs.join(side(short, "a", "second", "third"), "a").join(side(short, "b", "second", "third"), "b")
+                    .where(F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b")).select("a", "b"))
+    sets = _sets_of(passed.select(F.col("a").alias("key")).union(passed.select("b")).distinct(), docs, source)
     both = passed.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
     common = both.select("a", "b", F.size(F.array_intersect("shingles_a", "shingles_b")).alias("common"), (F.size("shingles_a") + F.size("shingles_b")).alias("sizes"))
-    return kept(common.where("100 * common >= 80 * (sizes - common)").select("a", "b").distinct())
+    return stored(common.where("100 * common >= 80 * (sizes - common)").select("a", "b").distinct())
+
+
+def _pairs(prefixes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different classes that share a prefix shingle and may be similar.  ``prefixes``: shingle, key, n, at, class."""
+    other = prefixes.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("key", "n", "at", "class")))
+    met = prefixes.join(other, "shingle").where("class < class_b").where(_may_link("n", "at", "n_b", "at_b"))
+    return met.select(F.col("key").alias("a"), F.col("key_b").alias("b")).distinct()
+
+
+def _crowded_pairs(crowd: DataFrame, docs: DataFrame, source: DataFrame) -> DataFrame:
+    """``_pairs`` among the sets of ``crowd`` (key and class), whose prefixes begin with what fewest of them share."""
+    sets = _sets_of(crowd.select("key"), docs, source)
+    group = Window.partitionBy("shingle")
+    tokens = sets.join(crowd, "key").select("key", "class", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    spread = tokens.withColumn("sets", F.count("*").over(group)).withColumn("low", F.min("class").over(group)).withColumn("high", F.max("class").over(group))
+    ordered = spread.where("low < high").groupBy("key", "class", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("shared"))
+    alone = F.col("n") - F.size("shared")  # shingles of a single class link nothing, so they come first in the order
+    length = F.expr("n - cast(ceil(0.8 * n) as int) + 1") - alone
+    cut = ordered.where(length > 0).select("key", "class", "n", alone.alias("alone"), F.posexplode(F.slice("shared", F.lit(1), length)).alias("place", "token"))
+    return _pairs(stored(cut.select("token.shingle", "key", "n", (F.col("alone") + F.col("place")).alias("at"), "class")))
 
 
 def link_documents(df: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id that links reach) of every row."""
     source = df.select("doc_id", F.col("text").cast("string").alias("text"))
     classes = _frequency_classes(source)
-    docs = kept(_measured(source, classes))
+    docs = stored(_measured(source, classes))
     tokens = docs.where("prefix is not null and doc_id is not null").select("key", "n", "rare", F.posexplode("prefix").alias("at", "shingle"))
     group = Window.partitionBy("shingle")
-    shared = kept(tokens.withColumn("low", F.min("key").over(group)).withColumn("high", F.max("key").over(group)).withColumn("typical", F.min(F.struct("rare", "key", "n", "at")).over(group))
+    shared = stored(tokens.withColumn("low", F.min("key").over(group)).withColumn("high", F.max("key").over(group)).withColumn("typical", F.min(F.struct("rare", "key", "n", "at")).over(group))
                   .where("low < high").select("shingle", "key", "n", "at", "typical"))
-    stars = kept(shared.where("key <> typical.key").where(_may_link("n", "at", "typical.n", "typical.at")).select(F.col("typical.key").alias("a"), F.col("key").alias("b")).distinct())
+    stars = stored(shared.where("key <> typical.key").where(_may_link("n", "at", "typical.n", "typical.at")).select(F.col("typical.key").alias("a"), F.col("key").alias("b")).distinct())
     links = _linked(stars, docs, source)
     classed = shared.join(components(links).withColumnRenamed("node", "key"), "key", "left").select("shingle", "key", "n", "at", F.coalesce("component", "key").alias("class"))
-    apart = kept(classed.withColumn("low", F.min("class").over(group)).withColumn("high", F.max("class").over(group)).where("low < high").drop("low", "high"))
-    other = apart.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("key", "n", "at", "class")))
-    crossing = kept(apart.join(other, "shingle").where("class < class_b").where(_may_link("n", "at", "n_b", "at_b")).select(F.col("key").alias("a"), F.col("key_b").alias("b")).distinct())
+    met = classed.withColumn("low", F.min("class").over(group)).withColumn("high", F.max("class").over(group)).withColumn("sets", F.count("*").over(group))
+    apart = stored(met.where("low < high").drop("low", "high"))
+    crowd = stored(apart.where(F.col("sets") > CROWD).select("key", "class").distinct())
+    crossing = stored(_pairs(apart.where(F.col("sets") <= CROWD)).union(_crowded_pairs(crowd, docs, source)).distinct())
     found = components(links.union(_linked(crossing, docs, source))).withColumnRenamed("node", "key")
     classed = docs.select("doc_id", "n", F.when(F.col("doc_id").isNotNull(), F.col("key")).alias("key")).join(found, "key", "left").withColumn("class", F.coalesce("component", "key"))
     smallest = classed.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("smallest"))

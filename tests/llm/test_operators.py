@@ -117,6 +117,19 @@ def test_similar_documents_equal_brute_force(spark, docs, empty):
     assert ngram_join.link_documents(empty).count() == 0
 
 
+def test_similar_documents_among_many_with_a_common_passage(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "CROWD", 3)
+    monkeypatch.setattr(ngram_join, "FEW_IDS", 2)  # so that joins shuffle both sides too
+    passage = prose(500, 60)
+    rows = [(i, f"{prose(i, 20 + i)} {passage} {prose(i + 100, 30)}") for i in range(40)]
+    rows += [(100 + i, f"{rows[i][1]} {prose(i, 9)}") for i in range(0, 40, 3)] + [(200 + i, " ".join([passage] * (i + 1))) for i in range(3)]
+    sets = {i: shingles(t) for i, t in rows}
+    smallest = {i: min(k for k in sets if k == i or similar(sets[i], sets[k])) for i in sets}
+    assert all(smallest[smallest[i]] == smallest[i] for i in sets) and len(set(smallest.values())) < len(sets)
+    found = ngram_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == smallest
+
+
 def test_a_text_without_id_hides_no_equal_text(spark):
     rows = [(None, prose(1, 60)), (1, prose(1, 60)), (2, prose(1, 60) + " at last")]
     found = ngram_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
@@ -159,6 +172,29 @@ def test_all_groups_of_near_copies_behind_one_beginning_are_found(spark):
     assert lines_left(spark, groups + [g + "." for g in groups]) == groups
 
 
+def test_lines_equal_a_comparison_of_all_pairs(spark):
+    draw, lines = random.Random(12), []
+    for i in range(60):
+        line = list(prose(i % 25, 12 + i % 9))
+        for _ in range(draw.choice([0, 1, 2, 5])):
+            line[draw.randrange(len(line))] = draw.choice("xyz ")
+        lines.append("".join(line).strip())
+    cut = [{x[i:i + 10] for i in range(max(1, len(x) - 9))} for x in lines]
+    top = list(range(len(lines)))
+    for _ in lines:
+        for a in range(len(lines)):
+            for b in range(a):
+                if len(cut[a] & cut[b]) >= 0.8 * len(cut[a] | cut[b]):
+                    top[a] = top[b] = min(top[a], top[b])
+    assert lines_left(spark, lines) == [lines[i] for i in sorted(set(top))]
+
+
+def test_a_text_of_many_repeated_lines(spark):
+    text = "\n".join(["the same line again", "x y"] * 50_000)
+    found = line_dedup.dedup_lines(spark.createDataFrame([(1, text), (2, "the same line again")], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text, r.lines_dropped) for r in found) == [(1, "the same line again\nx y", 99_998), (2, "", 1)]
+
+
 def test_secrets_are_found_and_replaced(spark, docs, empty):
     # All credentials here are made up for the test.
     draw = random.Random(8)
