@@ -13,6 +13,8 @@ Null and empty texts hold the end id alone.  Repeated rows are packed each on th
 from __future__ import annotations
 
 import heapq
+import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,8 +33,18 @@ TABLE_WORDS = 300_000
 BLOCK_CHARS = 1 << 20
 
 
+def _latin_pieces() -> re.Pattern:
+    """What the tokenizer encodes on its own, in lower-case texts of Latin letters only."""
+    letters, numbers = ("".join(re.escape(chr(c)) for c in range(0x250) if unicodedata.category(chr(c))[0] == kind) for kind in "LN")
+    return re.compile(f"'(?:s|t|re|ve|m|ll|d)|[{letters}]+|[{numbers}]|[^\\t-\\r \\x85\\xa0{letters}{numbers}]+")
+
+
+LATIN_PIECES = _latin_pieces()
+NOT_LATIN = re.compile("[^\\x00-\\u012f\\u0131-\\u024f]")  # nor a capital that is two characters in lower case
+
+
 class WordCodec:
-    """Token ids of texts whose tokens never cross a blank, with a bounded table of words seen."""
+    """Token ids of texts whose tokens never cross a blank, with a bounded table of what was seen."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -40,19 +52,38 @@ class WordCodec:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(1 + max(vocabulary.values()), bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.table: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _learn(self, words: list[str], pieces: bool) -> None:
+        """Add new words to the table.  Pieces are encoded in one text, since each ends with a token that only ends one."""
+        if pieces:
+            ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+            upto = 4 * (np.flatnonzero(self.ends[ids]) + 1)
+            if len(upto) == len(words):
+                raw = ids.tobytes()
+                self.table.update(zip(words, map(raw.__getitem__, map(slice, [0, *upto[:-1].tolist()], upto.tolist())), strict=True))
+                return
+        for word, x in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            self.table[word] = np.array(x.ids, "<u4").tobytes()
 
     def encode(self, run: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        words = [t.replace("\n", " ").split(" ") for t in run]
-        seen = {w for ws in words for w in ws}
-        if len(self.table) + len(seen) > TABLE_WORDS:
-            self.table = {w: self.table[w] for w in seen if w in self.table}
-        new = [w for w in seen if w not in self.table]
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for w, x in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.table[w] = np.array(x.ids, "<u4").tobytes()
+        plain = [NOT_LATIN.search(t) is None and not any(s in t for s in self.special) for t in run]
+        words = [LATIN_PIECES.findall(t.lower()) if simple else t.replace("\n", " ").split(" ") for t, simple in zip(run, plain, strict=True)]
+        seen = [{w for ws, simple in zip(words, plain, strict=True) if simple == kind for w in ws} for kind in (True, False)]
+        if len(self.table) + sum(w not in self.table for kind in seen for w in kind) > TABLE_WORDS:
+            self.older, self.table = self.table, {}
+        for kind, pieces in zip(seen, (True, False), strict=True):
+            new = [w for w in kind if w not in self.table]
+            self.table |= {w: self.older[w] for w in new if w in self.older}
+            new = [w for w in new if w not in self.table]
+            for at in range(0, len(new), 10_000):
+                self._learn(new[at:at + 10_000], pieces)
         return [b"".join(map(self.table.__getitem__, ws)) for ws in words]
 
 
