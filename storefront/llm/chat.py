@@ -10,9 +10,9 @@ text shows where the text itself lies.
 ``chatml`` is the template at hand.  It breaks up control strings inside texts with a
 backslash, and ``parse_chatml`` takes the backslash out again.
 
-A conversation of more than ``WINDOW`` turns becomes several formatted examples in a
-row, so work stays in proportion to its length.  Turns are ordered by turn, role and
-text; null turns come first; null texts and roles are empty.
+A template sees every turn with its whole history, so long conversations cost more than
+in proportion to their turns.  Turns are ordered by turn, role and text; null turns come first; null
+texts and roles are empty.  Rows without a conversation id make up a conversation of their own.
 """
 
 from __future__ import annotations
@@ -21,11 +21,10 @@ import hashlib
 import re
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WINDOW = 64
 MARK = "\ue000"
 Turns = list[tuple[str, str]]
 _CONTROL = re.compile(r"<(\\*)\|")
@@ -81,82 +80,58 @@ def render(turns: Turns, template: Callable[[Turns], str]) -> tuple[str, list[di
     return before, spans
 
 
-SCHEMA = ("window long, part long, formatted string, rewrites_history boolean, "
-          "turns array<struct<role string, start int, end int, text_start int, text_end int>>")
+SPANS = pa.list_(pa.struct([("role", pa.string()), *((c, pa.int32()) for c in ("start", "end", "text_start", "text_end"))]))
+FORMATTED = "formatted string, rewrites_history boolean, turns array<struct<role string, start int, end int, text_start int, text_end int>>"
 
 
 def format_chats(df: DataFrame, template: Callable[[Turns], str] = chatml) -> DataFrame:
-    """One row per example: conv_id, its place (window, part), the text and the spans of its turns in code points."""
-    rows = df.select("conv_id", F.coalesce(F.floor(F.col("turn") / WINDOW), F.lit(-1)).cast("long").alias("window"), F.col("turn").cast("long").alias("turn"),
-                     F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    dealt = rows.repartition("conv_id", "window").sortWithinPartitions("conv_id", "window", "turn", "role", "text")
+    """One row per conversation: conv_id, the text and the spans of its turns in code points."""
+    rows = df.select("conv_id", F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    dealt = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").drop("turn")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        place, part, turns = None, 0, []
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, turns = None, []
 
-        def example() -> dict:
-            formatted, spans = render(turns, template)
-            return {"conv_id": place[0], "window": place[1], "part": part, "formatted": formatted, "rewrites_history": spans is None, "turns": spans}
+        def table(kind: pa.DataType, done: list[tuple]) -> pa.RecordBatch:
+            keys, formatted, spans = zip(*done, strict=True)
+            columns = [pa.array(keys, kind), pa.array(formatted), pa.array([s is None for s in spans]), pa.array(spans, SPANS)]
+            return pa.RecordBatch.from_arrays(columns, names=["conv_id", "formatted", "rewrites_history", "turns"])
 
         for batch in batches:
-            out = []
-            for conv, window, role, text in zip(batch["conv_id"].astype(object).where(batch["conv_id"].notna(), None), batch["window"], batch["role"], batch["text"], strict=True):
-                if turns and (place != (conv, window) or len(turns) == WINDOW):
-                    out.append(example())
-                    part = part + 1 if place == (conv, window) else 0
+            kind, done = batch.schema.field("conv_id").type, []
+            for this, role, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if turns and this != key:
+                    done.append((key, *render(turns, template)))
                     turns = []
-                place = (conv, window)
+                key = this
                 turns.append((role, text))
-            if out:
-                yield _frame(out)
+            if done:
+                yield table(kind, done)
         if turns:
-            yield _frame([example()])
+            yield table(kind, [(key, *render(turns, template))])
 
-    kind = df.schema["conv_id"].dataType.simpleString()
-    return dealt.mapInPandas(run, f"conv_id {kind}, {SCHEMA}")
-
-
-def _frame(rows: list[dict]) -> pd.DataFrame:
-    out = pd.DataFrame(rows)
-    out["conv_id"] = out["conv_id"].astype("Int64") if pd.api.types.is_numeric_dtype(out["conv_id"]) or out["conv_id"].isna().all() else out["conv_id"]
-    return out
+    return dealt.mapInArrow(run, f"conv_id {df.schema['conv_id'].dataType.simpleString()}, {FORMATTED}")
 
 
 def read_back(examples: DataFrame, parse: Callable[[str], Turns] = parse_chatml, plain: Callable[[str], str] = unescape) -> DataFrame:
-    """Digests of each conversation, read from its formatted examples alone.
+    """Digests of each conversation, read from its formatted text alone.
 
     n_turns and turns_sha256 cover role and text of every turn as parsed; loss_chars and
-    loss_sha256 the assistant texts under the loss mask; formatted_chars all examples.
-    One conversation's examples pass through one task in order, one at a time.
+    loss_sha256 the assistant texts under the loss mask.
     """
-    dealt = examples.repartition("conv_id").sortWithinPartitions("conv_id", "window", "part")
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        conv, sums = None, None
+    names = ["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
 
-        def row() -> dict:
-            return {"conv_id": conv, "n_turns": sums[0], "turns_sha256": sums[1].hexdigest(), "loss_chars": sums[2], "loss_sha256": sums[3].hexdigest(), "formatted_chars": sums[4]}
+    def digests(formatted: str, spans: list[dict] | None) -> tuple:
+        turns = parse(formatted)
+        learned = "".join(plain(formatted[s["text_start"]:s["text_end"]]) for s in spans or [] if s["role"] == "assistant")
+        hashed = [hashlib.sha256(text.encode()).hexdigest() for text in ("".join(f"{role}\n{text}\n" for role, text in turns), learned)]
+        return len(turns), hashed[0], len(learned), hashed[1], len(formatted)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for this, formatted, spans in zip(batch["conv_id"].astype(object).where(batch["conv_id"].notna(), None), batch["formatted"], batch["turns"], strict=True):
-                if sums is None or this != conv:
-                    if sums is not None:
-                        out.append(row())
-                    conv, sums = this, [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                turns = parse(formatted)
-                sums[0] += len(turns)
-                sums[1].update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
-                for s in spans if spans is not None else []:
-                    if s["role"] == "assistant":
-                        text = plain(formatted[s["text_start"]:s["text_end"]])
-                        sums[2] += len(text)
-                        sums[3].update(text.encode())
-                sums[4] += len(formatted)
-            if out:
-                yield _frame(out)
-        if sums is not None:
-            yield _frame([row()])
+            if batch.num_rows:
+                found = [digests(x.as_py(), s.as_py()) for x, s in zip(batch.column("formatted"), batch.column("turns"), strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column("conv_id"), *map(pa.array, zip(*found, strict=True))], names=["conv_id", *names])
 
     kind = examples.schema["conv_id"].dataType.simpleString()
-    return dealt.mapInPandas(run, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    return examples.mapInArrow(run, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
