@@ -6,7 +6,7 @@ addition (``combine``), without the rest of the text.  The vector has two parts:
 
 * 8 lanes modulo 2**64, hashed from the paragraph's exact bytes: equal sums mean equal
   multisets of paragraphs;
-* 128 lanes modulo 2**16, in which every three neighbouring words add or take one
+* 128 lanes modulo 2**32, in which every three neighbouring words add or take one
   (a line of fewer words does so as a whole): the angle
   between two such sums estimates how much of the wording two texts share.
 
@@ -57,14 +57,14 @@ def fingerprints(run: list[str]) -> list[bytes]:
     owner = np.concatenate((owner[:n][whole], np.repeat(np.arange(len(run)), np.diff(first))[short]))
     lane = (joined & np.uint64(LIKE - 1)).astype(np.int64)
     sign = 1.0 - 2.0 * ((joined >> np.uint64(20)) & np.uint64(1)).astype(np.float64)
-    like = np.bincount(owner * LIKE + lane, sign, len(run) * LIKE).astype(np.int64).astype("<i2").reshape(-1, LIKE)
+    like = np.bincount(owner * LIKE + lane, sign, len(run) * LIKE).astype(np.int64).astype("<i4").reshape(-1, LIKE)
     return [a.tobytes() + b.tobytes() for a, b in zip(exact.astype("<u8"), like, strict=True)]
 
 
 def combine(a: bytes, b: bytes, sign: int = 1) -> bytes:
     """The fingerprint of both texts' paragraphs together, or with ``sign`` -1 of a's without b's."""
     cut = 8 * EXACT
-    exact, like = ((np.frombuffer(a[s], t), np.frombuffer(b[s], t)) for s, t in ((slice(cut), "<u8"), (slice(cut, None), "<u2")))
+    exact, like = ((np.frombuffer(a[s], t), np.frombuffer(b[s], t)) for s, t in ((slice(cut), "<u8"), (slice(cut, None), "<u4")))
     return b"".join((x + y if sign > 0 else x - y).tobytes() for x, y in (exact, like))
 
 
@@ -72,7 +72,7 @@ def likeness(a: bytes, b: bytes) -> float:
     """How much wording two fingerprinted texts share, from 0 to 1; equal fingerprints give 1."""
     if a == b:
         return 1.0
-    x, y = (np.frombuffer(v[8 * EXACT:], "<i2").astype(np.float64) for v in (a, b))
+    x, y = (np.frombuffer(v[8 * EXACT:], "<i4").astype(np.float64) for v in (a, b))
     size = x @ x + y @ y
     return float(min(1.0, max(0.0, 2 * (x @ y) / size))) if size else 0.0
 

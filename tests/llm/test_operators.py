@@ -57,6 +57,14 @@ def test_bpe_on_random_strings():
     assert [ids(x) for x in codec.encode(texts)] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_packing_encodes_like_the_library():
+    path = bpe.tokenizer_file("word_bpe_49k.json")
+    codec, library, draw = packing.WordCodec(path), Tokenizer.from_file(path), random.Random(4)
+    letters = [*"abstTtDm'\"..,!?-_ \n\t019²½éßÜÿİıÀ\x85\xa0\x1c", "<|endoftext|>", "日本", "'ll", "'RE", "ΑΣ", "e\u0301", " ", " "]
+    texts = ["".join(draw.choice(letters[:len(letters) - 8 * (i % 2)]) for _ in range(draw.randint(0, 60))) for i in range(4000)]
+    assert [ids(x) for x in codec.encode(texts)] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_packing_places_every_token_once(docs, empty):
     path = bpe.tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
@@ -259,6 +267,15 @@ def test_chats_read_back(spark):
     assert chat.read_back(chat.format_chats(df.limit(0))).count() == 0
 
 
+def test_chats_keep_large_ids_apart_and_their_whole_history(spark):
+    big = 2**53
+    rows = [(None, 0, "user", "n"), (big, 0, "user", "a"), (big + 1, 0, "user", "b")] + [(7, i, ("user", "assistant")[i % 2], f"t{i}") for i in range(150)]
+    df = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").coalesce(1)
+    seen = {r.conv_id: r for r in chat.format_chats(df, lambda turns: f"{'<s>' if len(turns) < 70 else '<S>'}" + "".join(f"[{r}]{t}" for r, t in turns)).collect()}
+    assert len(seen) == 4 and seen[7].rewrites_history and seen[7].formatted.count("<S>") == 1  # this template changes its start at turn 70
+    assert not seen[big].rewrites_history and seen[big].formatted == "<s>[user]a" and seen[big + 1].formatted == "<s>[user]b"
+
+
 def test_templates_with_a_footer_and_with_a_changing_history():
     footer = lambda turns: "<s>" + "".join(f"[{r}]{t}" for r, t in turns) + "</s>"
     text, spans = chat.render([("user", "hi"), ("assistant", "<there>")], footer)
@@ -281,6 +298,12 @@ def test_fingerprints_add_up(spark, docs, empty):
     assert fingerprints.compare_with_edits(empty).count() == 0
 
 
+def test_likeness_of_a_long_repetitive_text():
+    line, other = prose(1, 12), prose(2, 12)
+    a, b = fingerprints.fingerprints(["\n".join([line] * 40_000), "\n".join([line] * 30_000 + [other] * 10_000)])
+    assert 0.6 < fingerprints.likeness(a, b) < 1
+
+
 def test_short_lines_count_for_likeness():
     lines = [f"{w} {i}" if i % 2 else f"{w}{i}" for i, w in enumerate(WORDS)]
     a, b, c = fingerprints.fingerprints(["\n".join(lines), "\n".join(lines[:-5]), "\n".join(x + "x" for x in lines)])
