@@ -5,9 +5,10 @@ shingle.  Its signature is the four smallest shingle hashes, and lines that shar
 the four meet in a bucket: at a similarity of 0.8 that finds well over nine pairs in ten.
 
 In a bucket every line is first compared with the most frequent one, exactly, by Jaccard
-similarity.  Where a bucket's lines are then still in several classes, its lines meet again by
-their smallest shingles: of two similar sets of n and m shingles, the n - ceil(0.8 n) + 1
-and m - ceil(0.8 m) + 1 smallest have one in common, so every pair of a bucket that may be similar is
+similarity.  Where a bucket's other lines are then still in several classes, those of different
+classes are compared too.  In a crowded bucket only lines that share one of their first shingles, in
+an order of their own, are: of two similar sets of n and m shingles, the first n - ceil(0.8 n) + 1
+and m - ceil(0.8 m) + 1 have one in common.  So every pair of a bucket that may be similar is
 compared or already linked through others.  Linked lines form components, and each component
 keeps its first line: the one in the smallest doc_id, and there the first place.
 
@@ -29,6 +30,7 @@ from storefront.llm.components import components
 SIZE = 10
 KEPT_HASHES = 4
 SLOTS = 1 << 20
+CROWD = 16
 
 
 def _shingles(line: Column) -> Column:
@@ -62,42 +64,62 @@ def _linked(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     return stored(both.where(F.get(F.transform(sets, similar), F.lit(0))).select("a", "b"))
 
 
+def _alike(n: str, m: str, similarity: float) -> Column:
+    """Whether sets of n and m shingles may be similar."""
+    return F.least(n, m) >= similarity * F.greatest(n, m) - 1e-6
+
+
+def _pairs(rows: DataFrame, keys: list[str], similarity: float) -> DataFrame:
+    """Pairs (a, b) of lines of different classes that share ``keys`` and may be similar.
+
+    ``left`` is how many shingles a line has from the shared one on, in the order that found it.
+    """
+    other = rows.select(*keys, *(F.col(c).alias(f"{c}_b") for c in ("hash", "class", "left", "n")))
+    enough = (1 + similarity) * F.least("left", "left_b") >= similarity * (F.col("n") + F.col("n_b")) - 1e-6
+    return rows.join(other, keys).where("class < class_b").where(enough).select(F.col("hash").alias("a"), F.col("hash_b").alias("b"))
+
+
 def _crossing(buckets: DataFrame, classes: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of one bucket but different classes that share one of their smallest shingles and may be similar."""
+    """Pairs (a, b) of one bucket but different classes that may be similar and were not compared yet."""
     bucket = Window.partitionBy("bucket")
-    classed = buckets.join(classes.withColumnRenamed("node", "hash"), "hash", "left").select("bucket", "hash", F.coalesce("component", "hash").alias("class"))
-    apart = stored(classed.withColumn("low", F.min("class").over(bucket)).withColumn("high", F.max("class").over(bucket)).where("low < high").drop("low", "high"))
+    others = buckets.where("hash <> typical").join(classes.withColumnRenamed("node", "hash"), "hash", "left").select("bucket", "hash", "n", F.coalesce("component", "hash").alias("class"))
+    spread = others.withColumn("lines", F.count("*").over(bucket)).withColumn("low", F.min("class").over(bucket)).withColumn("high", F.max("class").over(bucket))
+    apart = stored(spread.where("low < high").drop("low", "high"))
+    few, crowd = apart.where(F.col("lines") <= CROWD).withColumn("left", F.col("n")), apart.where(F.col("lines") > CROWD)
 
-    def smallest(found: Column) -> Column:
+    def first(found: Column) -> Column:
         length = F.floor(F.size(found) * (1 - similarity) + 1e-6).cast("int") + 1
-        return F.transform(F.slice(F.sort_array(found), F.lit(1), length), lambda x, i: F.struct(x.alias("shingle"), F.size(found).alias("n"), (F.size(found) - i).alias("left")))
+        ordered = F.sort_array(F.transform(found, lambda x: F.xxhash64(x)))
+        return F.transform(F.slice(ordered, F.lit(1), length), lambda x, i: F.struct(x.alias("shingle"), (F.size(found) - i).alias("left")))
 
-    prefixes = F.explode(F.get(F.transform(F.array(_shingles(F.col("line"))), smallest), F.lit(0)))
-    cut = lines.join(apart.select("hash").distinct(), "hash", "left_semi").select("hash", prefixes.alias("p")).select("hash", "p.*")
+    prefixes = F.explode(F.get(F.transform(F.array(_shingles(F.col("line"))), first), F.lit(0)))
+    cut = lines.join(crowd.select("hash").distinct(), "hash", "left_semi").select("hash", prefixes.alias("p")).select("hash", "p.*")
     place = Window.partitionBy("bucket", "shingle")
-    met = stored(apart.join(cut, "hash").withColumn("low", F.min("class").over(place)).withColumn("high", F.max("class").over(place)).where("low < high").drop("low", "high"))
-    other = met.select("bucket", "shingle", *(F.col(c).alias(f"{c}_b") for c in ("hash", "class", "left", "n")))
-    enough = (1 + similarity) * F.least("left", "left_b") >= similarity * (F.col("n") + F.col("n_b")) - 1e-6
-    return met.join(other, ["bucket", "shingle"]).where("class < class_b").where(enough).select(F.col("hash").alias("a"), F.col("hash_b").alias("b")).distinct()
+    met = crowd.drop("lines").join(cut, "hash").withColumn("low", F.min("class").over(place)).withColumn("high", F.max("class").over(place))
+    crowded = _pairs(stored(met.where("low < high").drop("low", "high")), ["bucket", "shingle"], similarity)
+    return stored(_pairs(few, ["bucket"], similarity).union(crowded).distinct())
 
 
 def repeated_places(df: DataFrame, similarity: float = 0.8) -> DataFrame:
     """doc_id and ``dropped``, the places (from 0, in order) of the lines that another copy stands for."""
     docs = df.select("doc_id", F.col("text").cast("string").alias("text"))
     own = [f"s{i}" for i in range(KEPT_HASHES)]
-    least = _lines(docs).select("doc_id", "hash", F.slice(F.sort_array(_shingles(F.col("line"))), 1, KEPT_HASHES).alias("least"))
-    signed = least.select("doc_id", "hash", *(F.get("least", F.lit(i)).alias(s) for i, s in enumerate(own)))
-    lines = stored(signed.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), *(F.min(s).alias(s) for s in own)))
+    sign = lambda found: F.struct(F.size(found).alias("n"), F.slice(F.sort_array(found), 1, KEPT_HASHES).alias("least"))
+    signed = _lines(docs).select("doc_id", "hash", F.get(F.transform(F.array(_shingles(F.col("line"))), sign), F.lit(0)).alias("signature"))
+    signed = signed.select("doc_id", "hash", "signature.n", *(F.get("signature.least", F.lit(i)).alias(s) for i, s in enumerate(own)))
+    lines = stored(signed.groupBy("hash").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), *(F.min(c).alias(c) for c in ("n", *own))))
     pairs = F.array(*(F.when(F.col(b).isNotNull(), F.xxhash64(a, b)) for a, b in combinations(own, 2)))
     keys = F.when(F.col("s1").isNull(), F.array("s0")).otherwise(F.array_compact(pairs))
     bucket = Window.partitionBy("bucket")
-    placed = lines.select("hash", "copies", F.explode(keys).alias("bucket")).withColumn("n", F.count("*").over(bucket))
-    buckets = stored(placed.withColumn("typical", F.max(F.struct("copies", "hash")).over(bucket)["hash"]).where("n > 1").select("bucket", "hash", "typical"))
+    placed = lines.select("hash", "copies", "n", F.explode(keys).alias("bucket")).withColumn("lines", F.count("*").over(bucket))
+    typical = F.max(F.struct("copies", "hash", "n")).over(bucket)
+    buckets = stored(placed.withColumn("most", typical).where("lines > 1").select("bucket", "hash", "n", F.col("most.hash").alias("typical"), F.col("most.n").alias("typical_n")))
     met = buckets.select("hash").distinct()
     slot = F.pmod("hash", F.lit(SLOTS)).alias("slot")
     slots = F.broadcast(met.select(slot).distinct())  # at most SLOTS numbers; keeps most other lines out of the shuffle
     texts = stored(_lines(docs).select("hash", "line", slot).join(slots, "slot", "left_semi").join(met, "hash", "left_semi").groupBy("hash").agg(F.first("line").alias("line")))
-    links = _linked(buckets.where("typical <> hash").select(F.col("typical").alias("a"), F.col("hash").alias("b")).distinct(), texts, similarity)
+    stars = buckets.where("typical <> hash").where(_alike("n", "typical_n", similarity)).select(F.col("typical").alias("a"), F.col("hash").alias("b")).distinct()
+    links = _linked(stars, texts, similarity)
     more = _linked(_crossing(buckets, components(links), texts, similarity), texts, similarity)
     classed = lines.join(components(links.union(more)).withColumnRenamed("node", "hash"), "hash", "left").where("copies > 1 or component is not null").withColumn("class", F.coalesce("component", "hash"))
     keeper = classed.groupBy("class").agg(F.min(F.struct("first", "hash")).alias("keeper"))

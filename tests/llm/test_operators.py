@@ -174,7 +174,9 @@ def test_lines_are_compared_at_every_character(spark):
     assert lines_left(spark, [row, row + "1", unspaced, unspaced + "。", *ends, *short]) == [row, unspaced, *ends, short[0], short[2], *short[4:]]
 
 
-def test_all_groups_of_near_copies_behind_one_beginning_are_found(spark):
+@pytest.mark.parametrize("crowd", [2, 1000])
+def test_all_groups_of_near_copies_behind_one_beginning_are_found(spark, monkeypatch, crowd):
+    monkeypatch.setattr(line_dedup, "CROWD", crowd)
     beginning, groups = prose(60, 40), [f"{prose(60, 40)} {prose(100 + i, 16)}" for i in range(40)]
     assert all(g.startswith(beginning) for g in groups)
     assert lines_left(spark, groups + [g + "." for g in groups]) == groups
