@@ -33,6 +33,15 @@ RUN = 3
 BLOCK_CHARS = 1 << 20
 
 
+def _packed(lanes: np.ndarray) -> bytes:
+    """Likeness lanes with all lowest bytes first, then the next: the higher ones are mostly alike and compress well."""
+    return lanes.astype("<i4").view(np.uint8).reshape(LIKE, 4).T.tobytes()
+
+
+def _lanes(fingerprint: bytes) -> np.ndarray:
+    return np.frombuffer(fingerprint[8 * EXACT:], np.uint8).reshape(4, LIKE).T.copy().view("<i4").ravel()
+
+
 def fingerprints(run: list[str]) -> list[bytes]:
     """Each text's fingerprint: the exact lanes, then the likeness lanes, little-endian."""
     cut = [t.split("\n") for t in run]
@@ -58,21 +67,22 @@ def fingerprints(run: list[str]) -> list[bytes]:
     lane = (joined & np.uint64(LIKE - 1)).astype(np.int64)
     sign = 1.0 - 2.0 * ((joined >> np.uint64(20)) & np.uint64(1)).astype(np.float64)
     like = np.bincount(owner * LIKE + lane, sign, len(run) * LIKE).astype(np.int64).astype("<i4").reshape(-1, LIKE)
-    return [a.tobytes() + b.tobytes() for a, b in zip(exact.astype("<u8"), like, strict=True)]
+    return [a.tobytes() + _packed(b) for a, b in zip(exact.astype("<u8"), like, strict=True)]
 
 
 def combine(a: bytes, b: bytes, sign: int = 1) -> bytes:
     """The fingerprint of both texts' paragraphs together, or with ``sign`` -1 of a's without b's."""
-    cut = 8 * EXACT
-    exact, like = ((np.frombuffer(a[s], t), np.frombuffer(b[s], t)) for s, t in ((slice(cut), "<u8"), (slice(cut, None), "<u4")))
-    return b"".join((x + y if sign > 0 else x - y).tobytes() for x, y in (exact, like))
+    exact = [np.frombuffer(x[:8 * EXACT], "<u8") for x in (a, b)]
+    like = [_lanes(x) for x in (a, b)]
+    exact, like = (x + y if sign > 0 else x - y for x, y in (exact, like))
+    return exact.tobytes() + _packed(like)
 
 
 def likeness(a: bytes, b: bytes) -> float:
     """How much wording two fingerprinted texts share, from 0 to 1; equal fingerprints give 1."""
     if a == b:
         return 1.0
-    x, y = (np.frombuffer(v[8 * EXACT:], "<i4").astype(np.float64) for v in (a, b))
+    x, y = (_lanes(v).astype(np.float64) for v in (a, b))
     size = x @ x + y @ y
     return float(min(1.0, max(0.0, 2 * (x @ y) / size))) if size else 0.0
 
