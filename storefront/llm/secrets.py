@@ -17,6 +17,8 @@ the fixed patterns report.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,40 @@ LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 MARGIN = 12.0
 SAMPLES = 100_000
 PUT_INSTEAD = "[SECRET]"
+BLOCK = 256
+SPAN = "struct<start: int, kind: int, end: int, value: string>"
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it is read."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    """The array in consecutive pieces of at most BLOCK items."""
+    return _let(items, lambda all: F.transform(F.sequence(F.lit(0), F.floor(F.size(all) / BLOCK).cast("int")), lambda i: F.slice(all, i * BLOCK + 1, BLOCK)))
+
+
+def _running(items: Column, begin: Column, result: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """What a running pass gives: ``step`` of a state and an item is the next state and a result, null for none.
+
+    An addition to an array copies it, so results gather in blocks; time then grows with the number of items.
+    """
+    none, no_blocks = (F.expr(f"cast(array() as {kind})") for kind in (f"array<{result}>", f"array<array<{result}>>"))
+
+    def add(state: Column, item: Column) -> Column:
+        following, found = step(state["now"], item)
+        return _let(found, lambda f: F.struct(following.alias("now"), F.when(f.isNull(), state["found"]).otherwise(F.concat(state["found"], F.array(f))).alias("found")))
+
+    def add_block(state: Column, block: Column) -> Column:
+        done = F.aggregate(block, F.struct(state["now"].alias("now"), none.alias("found")), add)
+        return _let(done, lambda d: F.struct(d["now"].alias("now"), F.concat(state["found"], F.array(d["found"])).alias("found")))
+
+    return F.flatten(F.aggregate(_blocks(items), F.struct(begin.alias("now"), no_blocks.alias("found")), add_block, lambda s: s["found"]))
+
+
+def _span(start: Column, kind: int, end: Column, value: Column) -> Column:
+    return F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), value.alias("value"))
 
 
 def _spans(text: Column, pattern: str, kind: int, long_enough: int | None = None) -> Column:
@@ -41,18 +77,13 @@ def _spans(text: Column, pattern: str, kind: int, long_enough: int | None = None
     rule = F.lit(pattern)
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, rule, F.lit(0)).alias("match"),
                          F.regexp_extract_all(text, rule, F.lit(2 if long_enough else 0)).alias("value"))
-    empty = F.expr("cast(array() as array<struct<start: int, kind: int, end: int, value: string>>)")
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
+    def place(at: Column, part: Column) -> tuple[Column, Column]:
+        start = at + F.length(part["gap"])
         end = start + F.length(part["match"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), part["value"].alias("value"))
-        return F.struct(F.coalesce(end, start).alias("at"), F.when(part["match"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span))).alias("spans"))
+        return F.coalesce(end, start), F.when(F.length(part["value"]) >= (long_enough or 1), _span(start, kind, end, part["value"]))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda s: s["spans"])
-    if long_enough:
-        found = F.filter(found, lambda s: F.length(s["value"]) >= long_enough)
-    return F.when(text.rlike(pattern), found).otherwise(empty)
+    return F.when(text.rlike(pattern), _running(parts, F.lit(0), SPAN, place)).otherwise(F.expr(f"cast(array() as array<{SPAN}>)"))
 
 
 def fixed_spans(text: Column) -> Column:
@@ -60,29 +91,26 @@ def fixed_spans(text: Column) -> Column:
     return F.array_sort(F.concat(_spans(text, ASSIGN, 0, 12), _spans(text, ACCESS, 1), _spans(text, HEX, 2)))
 
 
-def _strings(text: Column, fixed: Column) -> Column:
-    """Long strings of key characters that overlap no fixed span."""
-    return F.filter(_spans(text, STRING, 3), lambda s: ~F.exists(fixed, lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"])))
-
+def _strings(text: Column, fixed: Column, whole: bool = False) -> Column:
+    """What the fixed spans leave of long strings of key characters: whole strings, or the parts between and beside the spans.
 
-def _rests(text: Column, fixed: Column) -> Column:
-    """What the fixed spans leave of long strings of key characters: whole strings, or the parts between and beside the spans."""
-
-    def rests(string: Column) -> Column:
-        def part(start: Column, end: Column) -> Column:
-            value = F.substring(string["value"], start - string["start"] + 1, end - start)
-            return F.array(F.struct(start.alias("start"), F.lit(3).alias("kind"), end.alias("end"), value.alias("value")))
-
-        def cut(state: Column, span: Column) -> Column:
-            parts = F.when(span["start"] > state["at"], F.concat(state["parts"], part(state["at"], span["start"]))).otherwise(state["parts"])
-            return F.struct(F.greatest(state["at"], span["end"]).alias("at"), parts.alias("parts"))
+    With ``whole``, only strings that no fixed span overlaps.  One pass in order of start carries the
+    latest string and the place up to which it is dealt with.
+    """
+    state = lambda at, string: F.struct(at.alias("at"), string["start"].alias("start"), string["end"].alias("end"), string["value"].alias("value"))
+    last = _span(F.length(text), 3, F.length(text), F.lit(""))
 
-        touching = F.filter(fixed, lambda f: (f["start"] < string["end"]) & (string["start"] < f["end"]))
-        none = F.expr("cast(array() as array<struct<start: int, kind: int, end: int, value: string>>)")
-        last = lambda s: F.when(s["at"] < string["end"], F.concat(s["parts"], part(s["at"], string["end"]))).otherwise(s["parts"])
-        return F.aggregate(touching, F.struct(string["start"].alias("at"), none.alias("parts")), cut, last)
+    def cut(now: Column, item: Column) -> tuple[Column, Column]:
+        is_string = item["kind"] == 3
+        stop = F.when(is_string, now["end"]).otherwise(F.least(now["end"], item["start"]))
+        kept = (now["at"] == now["start"]) & (stop == now["end"]) & (stop > now["at"]) if whole else stop > now["at"]
+        part = _span(now["at"], 3, stop, F.substring(now["value"], now["at"] - now["start"] + 1, stop - now["at"]))
+        at = F.greatest(now["at"], F.when(is_string, item["start"]).otherwise(item["end"]))
+        return F.when(is_string, state(at, item)).otherwise(state(at, now)), F.when(kept, part)
 
-    return F.flatten(F.transform(_spans(text, STRING, 3), rests))
+    items = F.array_sort(F.concat(fixed, _spans(text, STRING, 3), F.array(last)))
+    found = _running(items, state(F.lit(0), _span(F.lit(0), 3, F.lit(0), F.lit(""))), SPAN, cut)
+    return F.when(text.rlike(STRING), found).otherwise(F.expr(f"cast(array() as array<{SPAN}>)"))
 
 
 def samples(df: DataFrame, most: int = SAMPLES) -> DataFrame:
@@ -91,7 +119,7 @@ def samples(df: DataFrame, most: int = SAMPLES) -> DataFrame:
     At most ``most`` distinct strings of either label, picked by hash.
     """
     both = (df.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn("fixed", fixed_spans(F.col("text")))
-            .select(F.explode(F.concat("fixed", _strings(F.col("text"), F.col("fixed")))).alias("s"))
+            .select(F.explode(F.concat("fixed", _strings(F.col("text"), F.col("fixed"), whole=True))).alias("s"))
             .groupBy(F.col("s.value").alias("value"), (F.col("s.kind") < 3).alias("random")).count())
     picked = [both.where(label).orderBy(F.xxhash64("value"), "value").limit(most) for label in ("random", "not random")]
     return picked[0].union(picked[1]).select("value", "random")
@@ -129,22 +157,26 @@ def find(df: DataFrame, ratios: np.ndarray) -> DataFrame:
     """``df`` with ``secret_spans``: all spans by start and then kind."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     fixed = df.withColumn("_fixed_spans", fixed_spans(text))
-    random = F.filter(_rests(text, F.col("_fixed_spans")), lambda s: _advantage(s["value"], ratios) > MARGIN)
+    random = F.filter(_strings(text, F.col("_fixed_spans")), lambda s: _advantage(s["value"], ratios) > MARGIN)
     return fixed.withColumn("secret_spans", F.array_sort(F.concat("_fixed_spans", random))).drop("_fixed_spans")
 
 
 def redact(df: DataFrame, ratios: np.ndarray) -> DataFrame:
     """``df`` with every secret in ``text`` replaced by PUT_INSTEAD; overlapping spans are replaced together."""
-    found, text = find(df, ratios), F.col("text")
+    found, text = find(df, ratios), F.col("text").cast("string")
+    end = _span(F.length(text), 3, F.length(text), F.lit(""))
+
+    def keep(at: Column, span: Column) -> tuple[Column, Column]:
+        return F.greatest(at, span["end"]), F.when(span["start"] >= at, F.struct(at.alias("start"), span["start"].alias("end")))
 
-    def replace(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        new = F.concat(state["done"], gap, F.when(span["start"] >= state["at"], F.lit(PUT_INSTEAD)).otherwise(F.lit("")))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), new.alias("done"))
+    def cut(block: Column) -> Column:  # from a short piece of the text, so that no place is counted from the text's start
+        first = F.get(block, F.lit(0))["start"]
+        piece = F.substring(text, first + 1, F.get(block, F.size(block) - 1)["end"] - first)
+        return _let(piece, lambda p: F.transform(block, lambda k: F.substring(p, k["start"] - first + 1, k["end"] - k["start"])))
 
-    rest = lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text)))
-    clean = F.aggregate("secret_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("done")), replace, rest)
-    return found.withColumn("text", F.when(F.size("secret_spans") > 0, clean).otherwise(text)).drop("secret_spans")
+    kept = _running(F.concat("secret_spans", F.array(end)), F.lit(0), "struct<start: int, end: int>", keep)
+    clean = F.array_join(F.flatten(F.transform(F.filter(_blocks(kept), lambda b: F.size(b) > 0), cut)), PUT_INSTEAD)
+    return found.withColumn("text", F.when(F.size("secret_spans") > 0, clean).otherwise(F.col("text"))).drop("secret_spans")
 
 
 def listed(spans: Column) -> Column:
