@@ -14,8 +14,8 @@ from storefront.operators import etl
 SESSION_GAP_SECONDS = 30 * 60
 
 
-def sessions(clicks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """One row per session: a visitor's clicks with less than ``gap_seconds`` between neighbours.
+def clicks_in_sessions(clicks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Clicks with ``session_start``: a session has less than ``gap_seconds`` between neighbouring clicks of a visitor.
 
     Clicks without a visitor or a time are left out.  Clicks are put in order
     within one visitor's day only, so a crawler's history is spread over many
@@ -33,7 +33,12 @@ def sessions(clicks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
     carried = F.last(F.coalesce("last_open", "fresh"), ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
     starts = days.select("user_id", "day", F.coalesce("fresh", carried).alias("day_start"))
     placed = opened.withColumn("open", F.max("opens").over(in_day)).join(starts, ["user_id", "day"])
-    return placed.groupBy("user_id", F.coalesce("open", "day_start").alias("session_start")).agg(
+    return placed.select("user_id", F.coalesce("open", "day_start").alias("session_start"), "product_id", "page_views", "timestamp")
+
+
+def sessions(clicks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """One row per session of ``clicks_in_sessions``."""
+    return clicks_in_sessions(clicks, gap_seconds).groupBy("user_id", "session_start").agg(
         F.max("timestamp").alias("session_end"),
         (F.unix_seconds(F.max("timestamp")) - F.unix_seconds(F.min("timestamp"))).alias("duration_seconds"),
         F.count(F.lit(1)).alias("clicks"),

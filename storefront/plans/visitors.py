@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.operators import visitors
+from storefront.operators import paths, visitors
 from storefront.plans import sql_parts as q
 from storefront.plans.reports import catalogue, cleaned_clicks, cleaned_transactions
 from storefront.sources import files
-from storefront.sources.storage import fresh_dir
+from storefront.sources.storage import fresh_dir, shared_dir
 from storefront.sources.tables import read_table
 
 
@@ -29,6 +29,12 @@ FROM numbered GROUP BY user_id, session
 """
 
 
+def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category sequences that at least one in a hundred sessions follow."""
+    shared_dir(spark)
+    return paths.common_paths(cleaned_clicks(spark, data_dir), catalogue(spark, data_dir))
+
+
 def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of buyers who buy again within 30 days, per week of first purchase."""
     return visitors.repeat_rates(cleaned_transactions(spark, data_dir), catalogue(spark, data_dir))

@@ -15,8 +15,12 @@ processes everything that has landed, in batches of at most
   row counts however late it lands;
 * top-k reports re-rank the complete (catalogue-sized) totals each batch and
   publish a snapshot;
-* ``start_windowed_views`` is the one job with a watermark: it counts views
-  per category and hour and drops clicks that land after their window closed.
+* ``start_windowed_views`` counts views per category and hour and drops clicks
+  that land after their window closed;
+* ``start_view_links`` joins both logs, and forgets rows that can no longer find
+  a partner;
+* ``start_abandoned_views`` keeps what visitors viewed again and again without
+  buying it; ``abandoned_views`` reads the report.
 """
 
 from __future__ import annotations
@@ -30,7 +34,7 @@ from storefront.functions.money import line_amount, rate_percent, to_cents
 from storefront.functions.times import utc_date
 from storefront.operators import etl
 from storefront.operators.topk import top_k
-from storefront.streaming.sinks import publish_changes
+from storefront.streaming.sinks import current, publish_changes
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -175,3 +179,67 @@ def start_windowed_views(spark, landing, catalogue, dataset, checkpoint, window:
                 "page_views", "clicks")
     )
     return _start(counts, "windowed_views", checkpoint, trigger, path=dataset)
+
+
+# -------------------------------------------------------- views and purchases
+
+def _views(spark, landing, files_per_batch) -> DataFrame:
+    clicks = etl.type_clicks(read_landing(spark, landing, "click_log", files_per_batch))
+    return clicks.where("user_id is not null and product_id is not null and timestamp is not null")
+
+
+def _purchases(spark, landing, files_per_batch) -> DataFrame:
+    purchases = etl.clean_transactions(etl.type_transactions(read_landing(spark, landing, "purchase_log", files_per_batch)))
+    return purchases.where("user_id is not null and product_id is not null and timestamp is not null")
+
+
+def start_view_links(spark, click_landing, purchase_landing, dataset, checkpoint, within: str = "24 hours",
+                     lateness: str = "14 days", files_per_batch=None, trigger=None) -> StreamingQuery:
+    """Append each purchase with each view of the product by the same visitor at most ``within`` before it.
+
+    Rows up to ``lateness`` behind the latest event time find all their partners.  The state keeps a
+    view until no purchase on time can follow it in the range, and a purchase until no view on time can precede it.
+    """
+    views = _views(spark, click_landing, files_per_batch).select(
+        "user_id", "product_id", F.col("timestamp").alias("click_timestamp"), "page_views").withWatermark("click_timestamp", lateness)
+    bought = _purchases(spark, purchase_landing, files_per_batch).select(
+        F.col("user_id").alias("buyer"), F.col("product_id").alias("bought"), F.col("timestamp").alias("transaction_timestamp"),
+        "price", "quantity").withWatermark("transaction_timestamp", lateness)
+    links = views.join(bought, F.expr(f"""user_id = buyer and product_id = bought and transaction_timestamp >= click_timestamp
+                                          and transaction_timestamp <= click_timestamp + interval {within}"""))
+    return _start(links.drop("buyer", "bought"), "view_links", checkpoint, trigger, path=dataset)
+
+
+def start_abandoned_views(spark, click_landing, purchase_landing, table, checkpoint, least: int = 3, files_per_batch=None,
+                          trigger=None) -> StreamingQuery:
+    """Keep, per visitor and product, the days with ``least`` or more views and no purchase until a day after the last.
+
+    The state holds the distinct times of views and purchases, as a purchase may land however late
+    and withdraw a row.  Read the report with ``abandoned_views``.
+    """
+    time = F.col("timestamp")
+    nothing = F.lit(None).cast("timestamp")
+    events = _views(spark, click_landing, files_per_batch).select("user_id", "product_id", time.alias("viewed"), nothing.alias("bought")).unionByName(
+        _purchases(spark, purchase_landing, files_per_batch).select("user_id", "product_id", nothing.alias("viewed"), time.alias("bought")))
+    times = events.groupBy("user_id", "product_id").agg(F.collect_set("viewed").alias("viewed"), F.collect_set("bought").alias("bought"))
+
+    def abandoned(batch: DataFrame) -> DataFrame:
+        def day(date):
+            views = F.filter("viewed", lambda t: utc_date(t) == date)
+            return F.struct(date.alias("date"), F.array_min(views).alias("first_view"), F.array_max(views).alias("last_view"), F.size(views).cast("long").alias("views"))
+
+        unsold = lambda d: (d["views"] >= least) & ~F.exists("bought", lambda t: (t >= d["first_view"]) & (t <= d["last_view"] + F.expr("interval 24 hours")))
+        days = F.transform(F.array_distinct(F.transform("viewed", utc_date)), day)
+        # A pair with fewer views was never reported, so there is nothing to withdraw.
+        return batch.where(F.size("viewed") >= least).select("user_id", "product_id", F.filter(days, unsold).alias("days"))
+
+    return _start(times, "abandoned_views", checkpoint, trigger, foreach_batch=publish_changes(table, abandoned))
+
+
+def abandoned_views(spark: SparkSession, table: str, as_of=None, compacted: str | None = None) -> DataFrame:
+    """The report of ``start_abandoned_views`` as it stands, one row per visitor, product and day.
+
+    With ``as_of``, a time, only rows whose 24 hours after the last view have passed by then.
+    """
+    rows = current(spark, table, ["user_id", "product_id"], compacted).select("user_id", "product_id", F.inline("days"))
+    return rows if as_of is None else rows.where(F.col("last_view") + F.expr("interval 24 hours") < F.lit(as_of))
