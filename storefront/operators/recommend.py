@@ -12,8 +12,8 @@
   regularisation, cold-start rows dropped, RMSE against a mean predictor.
 * ``view_counts``: how often each visitor viewed each product, evidence for
   visitors who never bought (fit with ``implicit=True``).
-* ``recommend_*``: top-k products by factor dot product, mapped back to the
-  64-bit ids; ``recommend_unseen`` excludes products a user already rated.
+* ``recommend_*``: top-k products by factor dot product (see ``matches``), mapped
+  back to the 64-bit ids; ``recommend_unseen`` excludes products a user already rated.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from storefront.functions.draws import uniform01
 from storefront.operators.expand import expand_counts
-from storefront.operators.topk import top_k_per_group
+from storefront.operators.matches import best_matches
 from storefront.sources.storage import shared_dir
 
 USER, ITEM = "__u", "__i"
@@ -141,18 +141,10 @@ class NoModel:
 
     def __init__(self, spark: SparkSession):
         self.userFactors = self.itemFactors = spark.createDataFrame([], "id int, features array<float>")
-        self._lists = {key: spark.createDataFrame([], f"{key} int, recommendations array<struct<{other}: int, rating: float>>")
-                       for key, other in ((USER, ITEM), (ITEM, USER))}
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("prediction", F.lit(None).cast("float")).limit(0)
 
-    def recommendForAllUsers(self, k: int) -> DataFrame:
-        return self._lists[USER]
-
-    def recommendForUserSubset(self, users: DataFrame, k: int) -> DataFrame:
-        return self._lists[USER]
-
 
 def block_count(ratings: int) -> int:
     """ALS blocks for so many ratings.  The factors' starting values depend on it, so the cluster's size must not."""
@@ -227,18 +219,15 @@ def rmse_of(predictions: DataFrame, mean_rating: float | None) -> DataFrame:
 
 # ----------------------------------------------------------- recommendations
 
-def _flat_from_model(rec: Recommender, recs: DataFrame) -> DataFrame:
-    """MLlib recommendations (__u, recommendations) to (user_id, rank, product_id, rating)."""
-    flat = recs.select(USER, F.posexplode("recommendations").alias("pos", "r")).select(
-        USER, (F.col("pos") + 1).cast("int").alias("rank"), F.col("r").getField(ITEM).alias(ITEM),
-        F.col("r.rating").cast("float").alias("rating"))
-    return flat.join(rec.ids.users, USER).join(rec.ids.products, ITEM).select(
-        "user_id", "rank", "product_id", "rating")
+def _listed(rec: Recommender, found: DataFrame) -> DataFrame:
+    """Matches of user and product factors to (user_id, rank, product_id, rating)."""
+    named = found.select(F.col("query").alias(USER), "rank", F.col("id").alias(ITEM), F.col("score").alias("rating"))
+    return named.join(rec.ids.users, USER).join(rec.ids.products, ITEM).select("user_id", "rank", "product_id", "rating")
 
 
 def recommend_flat(rec: Recommender, k: int = 5) -> DataFrame:
     """(user_id, rank, product_id, rating): every trained user's top-k products by score."""
-    return _flat_from_model(rec, rec.model.recommendForAllUsers(k))
+    return _listed(rec, best_matches(rec.model.userFactors, rec.model.itemFactors, k))
 
 
 def nest(flat: DataFrame) -> DataFrame:
@@ -255,7 +244,8 @@ def recommend_all(rec: Recommender, k: int = 5) -> DataFrame:
 def recommend_for(rec: Recommender, users: DataFrame, k: int = 5) -> DataFrame:
     """Top-k lists for the given users (a ``user_id`` column); untrained users are skipped."""
     subset = users.select("user_id").distinct().join(rec.ids.users, "user_id").select(USER)
-    return nest(_flat_from_model(rec, rec.model.recommendForUserSubset(subset, k)))
+    factors = rec.model.userFactors.join(subset.withColumnRenamed(USER, "id"), "id", "left_semi")
+    return nest(_listed(rec, best_matches(factors, rec.model.itemFactors, k)))
 
 
 def recommend_users(rec: Recommender, n: int = 10, k: int = 5) -> DataFrame:
@@ -268,32 +258,8 @@ def recommend_unseen(rec: Recommender, seen: DataFrame, k: int = 5, tiers: tuple
                      ) -> DataFrame:
     """Top-k products per trained user among trained products the user has no rating for.
 
-    A user who rated c products has its k best unseen products among its
-    k + c best overall.  Users are grouped by c into tiers, each tier is
-    scored once with that tier's bound, seen products are removed and the
-    first k remain.  The last tier scores every product.
+    ``tiers`` has no effect any more; callers may still pass it.
     """
-    pairs = seen.select("user_id", "product_id").distinct()
-    counts = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("c"))
-    trained = rec.ids.users.join(counts, "user_id", "left").select(
-        "user_id", USER, F.coalesce("c", F.lit(0)).alias("c"))
-    n_products = rec.ids.products.count()
-
-    def score(users: DataFrame, depth: int) -> DataFrame:
-        return _flat_from_model(rec, rec.model.recommendForUserSubset(users.select(USER), depth))
-
-    parts = []
-    low = -1
-    for bound in sorted(tiers):
-        if k + bound >= n_products:
-            break
-        parts.append(score(trained.where((F.col("c") > low) & (F.col("c") <= bound)), k + bound))
-        low = bound
-    parts.append(score(trained.where(F.col("c") > low), max(n_products, 1)))
-    cand = parts[0]
-    for p in parts[1:]:
-        cand = cand.unionByName(p)
-    unseen = cand.join(pairs, ["user_id", "product_id"], "left_anti")
-    order = [F.desc("rating"), F.asc("product_id")]
-    ranked = top_k_per_group(unseen.drop("rank"), ["user_id"], order, k, identity_cols=["user_id", "product_id"])
-    return ranked.select("user_id", F.col("rank").cast("int"), "product_id", "rating")
+    pairs = rec.ids.to_index(seen.select("user_id", "product_id").distinct())
+    without = pairs.select(F.col(USER).alias("query"), F.col(ITEM).alias("id"))
+    return _listed(rec, best_matches(rec.model.userFactors, rec.model.itemFactors, k, without))
