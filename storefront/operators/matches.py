@@ -24,6 +24,7 @@ from storefront.sources.storage import shared_dir
 FIRST = 4096
 GROWTH = 8
 QUERIES, VECTORS = 1024, 4096
+PARTNERS = 64  # blocks of vectors that one task may score a block of queries with
 SLACK = 1e-5  # scores are rounded to floats
 
 
@@ -49,7 +50,7 @@ def _blocks(rows: DataFrame, count: int, size: int, *more: str) -> DataFrame:
     """``rows`` dealt into blocks of about ``size``, each an array in the order of the ids."""
     blocks = max(1, -(-count // size))
     packed = rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
-    return packed.agg(F.array_sort(F.collect_list(F.struct("id", "features", *more))).alias("rows")).repartition(blocks)
+    return packed.agg(F.array_sort(F.collect_list(F.struct("id", "features", *more))).alias("rows"))
 
 
 def best_in_rows(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,8 +71,9 @@ def _scored(queries: DataFrame, asked: int, vectors: DataFrame, count: int, k: i
     """(query, id, score): the k best of each pair of blocks."""
     left = _blocks(queries, asked, QUERIES, "skip").select(
         F.col("rows.id").alias("query_ids"), F.flatten("rows.features").alias("q"),
-        F.transform("rows.skip", F.size).alias("skips"), F.flatten("rows.skip").alias("skip"))
+        F.transform("rows.skip", F.size).alias("skips"), F.flatten("rows.skip").alias("skip")).repartition(-(-asked // QUERIES) or 1)
     right = _blocks(vectors, count, VECTORS).select(F.col("rows.id").alias("ids"), F.flatten("rows.features").alias("v"))
+    right = right.repartition(-(-count // (PARTNERS * VECTORS)) or 1)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

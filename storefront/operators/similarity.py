@@ -1,8 +1,8 @@
 """Exact top-k cosine neighbours between learned factor vectors.
 
 Vectors are cut into blocks of ``block_size`` by a dense index.  Every block
-is paired with every block through an equi-join on an exploded partner block
-id, and each pair is scored as one matrix product in an Arrow-batched pandas
+is paired with every block, a task taking one block and up to about ``PARTNERS``
+others, and each pair is scored as one matrix product in an Arrow-batched pandas
 function that keeps only the k best partners of each vector.  The per-pair
 candidates are then merged per vector with the two-phase top-k, so no task
 ever holds more than two blocks or k candidates per block and vector.
@@ -14,14 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storefront.operators.matches import PARTNERS, best_in_rows
 from storefront.operators.recommend import dense_index
 from storefront.operators.topk import top_k_per_group
+from storefront.sources.storage import shared_dir
 
 _OUT = "product_id long, similar_product_id long, similarity double"
 
 
 def _block_top_k(k: int, rank: int):
-    """The per-batch scorer; self-contained so it ships to Python workers by value."""
+    """The per-batch scorer."""
 
     def run(batches):
         import numpy as np
@@ -38,15 +40,14 @@ def _block_top_k(k: int, rank: int):
                 a_ids = np.asarray(a_ids, dtype=np.int64)
                 b_ids = np.asarray(b_ids, dtype=np.int64)
                 sims = np.round(unit_rows(a_vec) @ unit_rows(b_vec).T, 12)
-                own = a_ids[:, None] == b_ids[None, :]
-                # Sort every row by similarity descending, then partner id; a vector's own entry sorts last.
-                key = np.where(own, np.inf, -sims)
-                order = np.lexsort((np.broadcast_to(b_ids, sims.shape), key), axis=-1)[:, :k]
-                keep = ~np.take_along_axis(own, order, axis=1)
+                sims[a_ids[:, None] == b_ids[None, :]] = -np.inf
+                rows, columns = best_in_rows(sims, k)  # a block's ids ascend, so ties go to the smaller one
+                keep = sims[rows, columns] > -np.inf
+                rows, columns = rows[keep], columns[keep]
                 out.append(pd.DataFrame({
-                    "product_id": np.repeat(a_ids, order.shape[1])[keep.ravel()],
-                    "similar_product_id": b_ids[order][keep],
-                    "similarity": np.take_along_axis(sims, order, axis=1)[keep],
+                    "product_id": a_ids[rows],
+                    "similar_product_id": b_ids[columns],
+                    "similarity": sims[rows, columns],
                 }))
             if out:
                 yield pd.concat(out, ignore_index=True)
@@ -58,6 +59,14 @@ def _block_top_k(k: int, rank: int):
     return run
 
 
+def _pairs(blocks: DataFrame) -> DataFrame:
+    """Every block beside every block, in at least as many tasks as there are blocks, however few bytes they hold."""
+    count = max(blocks.count(), 1)
+    left = blocks.select(F.col("ids").alias("a_ids"), F.col("vec").alias("a_vec")).repartition(count)
+    right = blocks.select(F.col("ids").alias("b_ids"), F.col("vec").alias("b_vec")).repartition(-(-count // PARTNERS))
+    return left.crossJoin(right)
+
+
 def similar(vectors: DataFrame, k: int = 10, rank: int = 10, block_size: int = 2048) -> DataFrame:
     """(product_id, rank, similar_product_id, similarity) from (id, features array<float>) rows.
 
@@ -68,15 +77,12 @@ def similar(vectors: DataFrame, k: int = 10, rank: int = 10, block_size: int = 2
     v = vectors.join(idx, "id").withColumn("__blk", (F.col("__x") / F.lit(int(block_size))).cast("int"))
     packed = v.groupBy("__blk").agg(F.array_sort(F.collect_list(F.struct("id", "features"))).alias("items"))
     blocks = packed.select(
-        "__blk",
         F.transform("items", lambda e: e.getField("id")).alias("ids"),
         F.flatten(F.transform("items", lambda e: e.getField("features"))).alias("vec"),
     )
-    n_blocks = blocks.agg(F.max("__blk")).scalar() + F.lit(1)
-    left = blocks.select(F.col("__blk").alias("a"), F.col("ids").alias("a_ids"), F.col("vec").alias("a_vec"))
-    right = blocks.select(F.col("__blk").alias("b"), F.col("ids").alias("b_ids"), F.col("vec").alias("b_vec"))
-    pairs = left.withColumn("b", F.explode(F.sequence(F.lit(0), n_blocks - 1))).join(right, "b")
-    cand = pairs.select("a_ids", "a_vec", "b_ids", "b_vec").mapInPandas(_block_top_k(int(k), int(rank)), _OUT)
+    shared_dir(vectors.sparkSession)
+    pairs = _pairs(blocks.checkpoint())
+    cand = pairs.mapInPandas(_block_top_k(int(k), int(rank)), _OUT)
     order = [F.desc("similarity"), F.asc("similar_product_id")]
     ranked = top_k_per_group(cand, ["product_id"], order, k, identity_cols=["product_id", "similar_product_id"])
     return ranked.select("product_id", F.col("rank").cast("int"), "similar_product_id", "similarity")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storefront.operators import recommend
+from storefront.operators import recommend, similarity
 from storefront.operators.expand import expand_counts
 from storefront.operators.similarity import similar
 
@@ -131,6 +131,15 @@ def test_similar_matches_brute_force_cosine(spark):
         assert [h[2] for h in have] == pytest.approx([-w[0] for w in want], abs=1e-9)
 
 
+def test_small_blocks_are_compared_in_tasks_of_their_own(spark, monkeypatch):
+    tasks = []
+    pairs = similarity._pairs
+    monkeypatch.setattr(similarity, "_pairs", lambda blocks: tasks.append((made := pairs(blocks)).rdd.getNumPartitions()) or made)
+    rows = spark.createDataFrame([(i, [float(i % 7 + 1), float(i % 5)]) for i in range(60)], "id long, features array<float>")
+    assert similar(rows, k=3, rank=2, block_size=5).count() == 180
+    assert tasks[0] >= 12
+
+
 def test_random_split_is_complete(spark):
     rows = planted(spark)
     sides = recommend.split(rows, 0.8, 42, method="random")
