@@ -12,7 +12,7 @@ holds more than a few blocks and the best entries of each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -53,18 +53,25 @@ def _blocks(rows: DataFrame, count: int, size: int, *more: str) -> DataFrame:
     return packed.agg(F.array_sort(F.collect_list(F.struct("id", "features", *more))).alias("rows"))
 
 
-def best_in_rows(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of the k largest entries of each row, largest first, ties to the smaller column."""
-    width = scores.shape[1]
-    if k < width:
-        least = np.partition(scores, width - k, axis=1)[:, width - k, None]
-        rows, columns = np.nonzero(scores >= least)
-    else:
-        rows, columns = (x.ravel() for x in np.indices(scores.shape))
-    order = np.lexsort((columns, -scores[rows, columns], rows))
-    rows, columns = rows[order], columns[order]
-    first = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
-    return rows[first], columns[first]
+def best_in_rows(k: int) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """A function for the row and column of the k largest entries of each row, largest first, ties to the smaller column.
+
+    It is made here so that it ships to Python workers by value, which need not have this package.
+    """
+
+    def best(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        width = scores.shape[1]
+        if k < width:
+            least = np.partition(scores, width - k, axis=1)[:, width - k, None]
+            rows, columns = np.nonzero(scores >= least)
+        else:
+            rows, columns = (x.ravel() for x in np.indices(scores.shape))
+        order = np.lexsort((columns, -scores[rows, columns], rows))
+        rows, columns = rows[order], columns[order]
+        first = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+        return rows[first], columns[first]
+
+    return best
 
 
 def _scored(queries: DataFrame, asked: int, vectors: DataFrame, count: int, k: int) -> DataFrame:
@@ -74,6 +81,7 @@ def _scored(queries: DataFrame, asked: int, vectors: DataFrame, count: int, k: i
         F.transform("rows.skip", F.size).alias("skips"), F.flatten("rows.skip").alias("skip")).repartition(-(-asked // QUERIES) or 1)
     right = _blocks(vectors, count, VECTORS).select(F.col("rows.id").alias("ids"), F.flatten("rows.features").alias("v"))
     right = right.repartition(-(-count // (PARTNERS * VECTORS)) or 1)
+    best = best_in_rows(k)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -83,7 +91,7 @@ def _scored(queries: DataFrame, asked: int, vectors: DataFrame, count: int, k: i
                 places = np.minimum(np.searchsorted(ids, skip), len(ids) - 1)
                 here = ids[places] == skip
                 scores[np.repeat(np.arange(len(q)), skips)[here], places[here]] = -np.inf
-                rows, columns = best_in_rows(scores, k)
+                rows, columns = best(scores)
                 left = scores[rows, columns] > -np.inf
                 rows, columns = rows[left], columns[left]
                 yield pd.DataFrame({"query": np.asarray(query_ids)[rows], "id": np.asarray(ids)[columns], "score": scores[rows, columns]})

@@ -23,7 +23,8 @@ _OUT = "product_id long, similar_product_id long, similarity double"
 
 
 def _block_top_k(k: int, rank: int):
-    """The per-batch scorer."""
+    """The per-batch scorer; self-contained so it ships to Python workers by value."""
+    best = best_in_rows(k)
 
     def run(batches):
         import numpy as np
@@ -41,7 +42,7 @@ def _block_top_k(k: int, rank: int):
                 b_ids = np.asarray(b_ids, dtype=np.int64)
                 sims = np.round(unit_rows(a_vec) @ unit_rows(b_vec).T, 12)
                 sims[a_ids[:, None] == b_ids[None, :]] = -np.inf
-                rows, columns = best_in_rows(sims, k)  # a block's ids ascend, so ties go to the smaller one
+                rows, columns = best(sims)  # a block's ids ascend, so ties go to the smaller one
                 keep = sims[rows, columns] > -np.inf
                 rows, columns = rows[keep], columns[keep]
                 out.append(pd.DataFrame({

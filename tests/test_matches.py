@@ -1,7 +1,11 @@
 """Exact best matches of factor vectors."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from storefront.operators import matches
 
@@ -37,3 +41,11 @@ def test_best_matches_are_exact_and_score_few_pairs(spark, monkeypatch, kind):
         assert [r.score for r in found] == pytest.approx([scores[r.query, r.id] for r in found], abs=1e-5)
     if kind == "spread":
         assert sum(met) < 50 * 900  # for both searches together
+
+
+def test_workers_need_not_have_the_package(tmp_path):
+    """The picker of best entries runs where this package cannot be imported."""
+    (tmp_path / "best").write_bytes(cloudpickle.dumps(matches.best_in_rows(1)))
+    code = "import pickle, numpy; print(pickle.load(open('best', 'rb'))(numpy.array([[1, 3, 3]]))[1])"
+    done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env={"PATH": ""}, capture_output=True, text=True, check=True)
+    assert done.stdout.strip() == "[1]"
