@@ -130,7 +130,9 @@ class IdMaps:
         return cls(users, products)
 
     def to_index(self, rows: DataFrame) -> DataFrame:
-        """Rows whose user and product both have an index, with ``__u`` and ``__i`` added."""
+        """Rows whose user and product both have an index, with ``__u`` and ``__i`` added (rows that have them stay as they are)."""
+        if {USER, ITEM} <= set(rows.columns):
+            return rows
         return rows.join(self.users, "user_id").join(self.products, "product_id")
 
 

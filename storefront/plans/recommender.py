@@ -167,6 +167,7 @@ def als_tuning(spark: SparkSession, data_dir: str, grid=DEFAULT_GRID) -> DataFra
     train = sides.where("is_train").drop("is_train")
     valid = sides.where(~F.col("is_train")).drop("is_train")
     ids = recommend.IdMaps.of(train)
+    train, valid = ids.to_index(train).checkpoint(), ids.to_index(valid).checkpoint()  # joined once for all settings
     rows = []
     for rank, reg in grid:
         rec = recommend.fit(train, rank=int(rank), reg_param=float(reg), max_iter=ITERS, seed=SEED, ids=ids)

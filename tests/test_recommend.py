@@ -175,3 +175,11 @@ def test_views_are_weighed_as_evidence(spark):
         v = np.array([seen.get(i, 0) for i in items], float)
         want = np.linalg.solve(y.T @ ((1 + v)[:, None] * y) + 0.1 * len(seen) * np.eye(4), y.T @ ((1 + v) * (v > 0)))
         assert np.allclose(x, want, atol=1e-3)
+
+
+def test_indexed_ratings_are_not_joined_again(spark):
+    rows = spark.createDataFrame([(u, p, u + p) for u in range(1, 5) for p in range(1, 4)], "user_id long, product_id long, rating int")
+    ids = recommend.IdMaps.of(rows)
+    indexed = ids.to_index(rows)
+    assert ids.to_index(indexed).columns == indexed.columns
+    assert recommend.predict(recommend.fit(indexed, rank=2, max_iter=2, ids=ids), indexed).count() == rows.count()
