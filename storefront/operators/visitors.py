@@ -12,6 +12,7 @@ from storefront.functions.times import utc_date
 from storefront.operators import etl
 
 SESSION_GAP_SECONDS = 30 * 60
+ROWS_PER_TASK = 2_000_000
 
 
 def clicks_in_sessions(clicks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -100,6 +101,13 @@ def compare_groups(visitors: DataFrame, purchases: DataFrame, catalogue: DataFra
 
 
 def distinct_events(log: DataFrame) -> DataFrame:
-    """Rows that agree in all but ``received_at`` as one, with the earliest ``received_at`` and their number, ``copies``."""
+    """Rows that agree in all but ``received_at`` as one, with the earliest ``received_at`` and their number, ``copies``.
+
+    A task holds all distinct rows it gets, so a log too long for the session's number of
+    shuffle partitions is dealt over more of them.
+    """
     same = [c for c in log.columns if c != "received_at"]
+    tasks = -(-log.count() // ROWS_PER_TASK)
+    if tasks > int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        log = log.repartition(tasks, *same)
     return log.groupBy(*same).agg(F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("copies"))

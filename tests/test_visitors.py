@@ -27,3 +27,11 @@ def test_groups_are_compared_per_visitor(spark):
     assert set(nobody) == {"revenue", "conversion"} and {r.control_visitors for r in nobody.values()} == {0} and nobody["revenue"].control_mean is None
     alone = visitors.compare_groups(groups.where("user_id < 3"), bought, fixtures.products(spark)).first()
     assert alone.ci_low is None and alone.difference is not None
+
+
+def test_a_long_log_is_dealt_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(visitors, "ROWS_PER_TASK", 10)
+    rows = [(i % 80 or None, i % 80, i) for i in range(200)]
+    found = visitors.distinct_events(spark.createDataFrame(rows, "user_id long, product_id long, received_at long"))
+    assert found.rdd.getNumPartitions() == 20
+    assert sorted((r.product_id, r.received_at, r.copies) for r in found.collect()) == [(i, i, 3 if i < 40 else 2) for i in range(80)]
