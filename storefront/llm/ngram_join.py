@@ -31,41 +31,54 @@ from storefront.llm import texts
 from storefront.llm.common import stored
 from storefront.llm.components import components
 
-BITS = 19
-SLICES = 32
+BITS = 24
+SLICES = 256
+OFTEN = 12  # times that a common shingle occurs at least
+SHINGLES_AT_ONCE = 1 << 22
 FEW_IDS = 1_000_000
 CROWD = 32
 BLOCK_CHARS = 1 << 20
 
 
 def _frequency_classes(source: DataFrame) -> np.ndarray:
-    """A class for each of 2**BITS groups of shingles: 0 for the usual count over the corpus, more for larger counts."""
+    """A class for each of 2**BITS groups of shingles: 0 unless it has a common shingle, more for more frequent ones.
+
+    Each shingle is counted for itself, so one that few texts share stands out in a corpus of any
+    size.  Half of each hash goes with its slice, which is enough to tell shingles apart here.
+    """
+
+    def split(found: list[np.ndarray]) -> pa.RecordBatch:
+        shingles = np.sort(np.concatenate(found))
+        starts = np.arange(1, SLICES, dtype=np.uint64) * np.uint64(2**64 // SLICES)
+        parts = [(x >> np.uint64(24)).astype(np.uint32).tobytes() for x in np.split(shingles, np.searchsorted(shingles, starts))]
+        return pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], names=["slice", "found"])
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << BITS, np.int64)
+        found, held = [], 0
         for batch in batches:
             for _, block in texts.blocks(batch.column("text"), BLOCK_CHARS):
-                counts += np.bincount((texts.runs(texts.word_hashes(block)[0]) >> np.uint64(64 - BITS)).astype(np.int64), minlength=1 << BITS)
-        if counts.any():
-            parts = [x.astype(np.uint32).tobytes() for x in np.split(counts, SLICES)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(parts)], names=["slice", "counts"])
+                found.append(texts.runs(texts.word_hashes(block)[0]))
+                held += len(found[-1])
+                if held >= SHINGLES_AT_ONCE:
+                    yield split(found)
+                    found, held = [], 0
+        if held:
+            yield split(found)
 
-    def add(parts: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros((1 << BITS) // SLICES, np.float64)
-        for part in parts["counts"]:
-            total += np.frombuffer(part, np.uint32)
-        return pd.DataFrame({"slice": parts["slice"][:1], "counts": [total.tobytes()]})
+    def count(parts: pd.DataFrame) -> pd.DataFrame:
+        shingles, counts = np.unique(np.frombuffer(b"".join(parts["found"]), np.uint32), return_counts=True)
+        common = counts >= OFTEN
+        cells = np.zeros((1 << BITS) // SLICES, np.uint8)
+        np.maximum.at(cells, shingles[common] >> np.uint32(40 - BITS), np.round(4 * np.log2(counts[common])).astype(np.uint8))
+        return pd.DataFrame({"slice": parts["slice"][:1], "classes": [cells.tobytes()]})
 
-    rows = source.select("text").mapInArrow(partial, "slice int, counts binary").groupBy("slice").applyInPandas(add, "slice int, counts binary").toPandas().sort_values("slice")
-    if not len(rows):
-        return np.zeros(1 << BITS, np.uint64)
-    counts = np.concatenate([np.frombuffer(c, np.float64) for c in rows["counts"]])
-    return np.clip(np.round(4 * np.log2(np.maximum(counts / max(1.0, counts.mean()), 1))), 0, 255).astype(np.uint64)
+    rows = source.select("text").mapInArrow(partial, "slice int, found binary").groupBy("slice").applyInPandas(count, "slice int, classes binary").toPandas().sort_values("slice")
+    return np.frombuffer(b"".join(rows["classes"]), np.uint8) if len(rows) else np.zeros(1 << BITS, np.uint8)
 
 
 def _ordered(shingles: np.ndarray, classes: np.ndarray, order: int) -> tuple[np.ndarray, int]:
     """The prefix of a set in one of the orders, and how many shingles of the set are rare."""
-    kind = classes[(shingles >> np.uint64(64 - BITS)).astype(np.int64)]
+    kind = classes[(shingles >> np.uint64(64 - BITS)).astype(np.int64)].astype(np.uint64)
     place = np.argsort(kind << np.uint64(56) | texts.mix(shingles, order) >> np.uint64(8), kind="stable")
     return shingles[place[:len(shingles) - (4 * len(shingles) + 4) // 5 + 1]], int((kind == 0).sum())
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from storefront.llm import bpe, chat, fingerprints, line_dedup, neighbours, ngram_join, packing, quality, secrets, toxicity
+from storefront.llm import bpe, chat, fingerprints, line_dedup, neighbours, ngram_join, packing, quality, secrets, texts, toxicity
 from storefront.llm.components import components
 
 SCHEMA = "doc_id long, text string, lang string, key string, rank int"
@@ -138,6 +138,15 @@ def test_similar_documents_among_many_with_a_common_passage(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == smallest
 
 
+def test_a_passage_of_few_texts_stands_out_in_a_crowded_count(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BITS", 10)  # so that each group has about a hundred shingles, as in a large corpus
+    passage = prose(500, 20)
+    rows = [(" ".join(f"w{i}x{k}" for k in range(60)) + (f" {passage}" if i < 40 else ""),) for i in range(2000)]
+    classes = ngram_join._frequency_classes(spark.createDataFrame(rows, "text string").coalesce(1))
+    common = {int(x) >> 54 for x in texts.runs(texts.word_hashes([passage])[0])}
+    assert set(np.flatnonzero(classes).tolist()) == common
+
+
 def test_a_text_without_id_hides_no_equal_text(spark):
     rows = [(None, prose(1, 60)), (1, prose(1, 60)), (2, prose(1, 60) + " at last")]
     found = ngram_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
