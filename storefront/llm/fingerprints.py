@@ -19,7 +19,6 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +29,8 @@ from storefront.llm.common import kept
 
 EXACT, LIKE = 8, 128
 RUN = 3
-BLOCK_CHARS = 1 << 20
+SHIFT = 128
+BLOCK_CHARS = 1 << 18
 
 
 def _packed(lanes: np.ndarray) -> bytes:
@@ -70,6 +70,11 @@ def fingerprints(run: list[str]) -> list[bytes]:
     return [a.tobytes() + _packed(b) for a, b in zip(exact.astype("<u8"), like, strict=True)]
 
 
+def shifted(fingerprint: bytes, by: int) -> bytes:
+    """The fingerprint with ``by`` added to its likeness lanes: with ``SHIFT``, small ones differ in their lowest byte only and compress better."""
+    return fingerprint[:8 * EXACT] + _packed(_lanes(fingerprint) + np.int32(by))
+
+
 def combine(a: bytes, b: bytes, sign: int = 1) -> bytes:
     """The fingerprint of both texts' paragraphs together, or with ``sign`` -1 of a's without b's."""
     exact = [np.frombuffer(x[:8 * EXACT], "<u8") for x in (a, b)]
@@ -87,14 +92,15 @@ def likeness(a: bytes, b: bytes) -> float:
     return float(min(1.0, max(0.0, 2 * (x @ y) / size))) if size else 0.0
 
 
-def fingerprinted(df: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
-    """``df`` with the binary column ``name`` in place of ``text``."""
+def fingerprinted(df: DataFrame, text: str = "text", name: str = "fingerprint", shift: int = 0) -> DataFrame:
+    """``df`` with the binary column ``name`` in place of ``text``, ``shifted`` if asked for."""
     rest = [c for c in df.columns if c != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, block in texts.blocks(batch.column(text), BLOCK_CHARS):
-                found = pa.array(fingerprints(block), pa.binary())
+                found = fingerprints(block)
+                found = pa.array([shifted(x, shift) for x in found] if shift else found, pa.binary())
                 yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(first, len(block)) for c in rest), found], names=[*rest, name])
 
     return df.mapInArrow(run, StructType([*(df.schema[c] for c in rest), StructField(name, BinaryType())]))
@@ -110,9 +116,25 @@ def followers(ids: DataFrame) -> DataFrame:
             .join(F.broadcast(after), "part").select("doc_id", F.coalesce("next_id", "after").alias("next_id")))
 
 
-@F.pandas_udf(DoubleType())
-def _likenesses(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([likeness(x, y) if x is not None and y is not None else None for x, y in zip(a, b, strict=True)], dtype="float64")
+def _compared(edited: DataFrame) -> DataFrame:
+    """``edited`` with the fingerprints of ``text`` and ``edited`` in their place, and how alike the first is to the second and to next_fingerprint.
+
+    All of it is made in one pass, so a task needs one Python worker and each text is sent there once.
+    """
+    rest = ["doc_id", "n_chars", "edited_sha256"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, block in texts.blocks(batch.column("text"), BLOCK_CHARS):
+                rows = batch.slice(first, len(block))
+                own, changed = fingerprints(block), fingerprints(list(texts.values(rows.column("edited"))))
+                following = [None if x is None else shifted(x, -SHIFT) for x in rows.column("next_fingerprint").to_pylist()]
+                near = [[None if b is None else likeness(a, b) for a, b in zip(own, other, strict=True)] for other in (changed, following)]
+                found = [pa.array(own, pa.binary()), pa.array(changed, pa.binary()), *(pa.array(x, pa.float64()) for x in near)]
+                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in rest), *found], names=[*rest, *(c.name for c in added)])
+
+    added = [StructField("fingerprint", BinaryType()), StructField("edited_fingerprint", BinaryType()), StructField("near_edited", DoubleType()), StructField("near_next", DoubleType())]
+    return edited.mapInArrow(run, StructType([*(edited.schema[c] for c in rest), *added]))
 
 
 def compare_with_edits(df: DataFrame) -> DataFrame:
@@ -126,12 +148,11 @@ def compare_with_edits(df: DataFrame) -> DataFrame:
     named = docs.where("doc_id is not null")
     sizes = named.select("doc_id", F.length("text").alias("n")).groupBy("doc_id").agg(F.floor(F.max("n") / 4).cast("int").alias("room"))
     pairs = kept(followers(named).join(sizes, "doc_id").withColumnRenamed("doc_id", "for_id").withColumnRenamed("next_id", "doc_id"))
-    following = fingerprinted(named.join(pairs, "doc_id").select(F.col("for_id").alias("doc_id"), F.expr("left(text, room)").alias("tail"), "text"), name="next_fingerprint")
+    following = fingerprinted(named.join(pairs, "doc_id").select(F.col("for_id").alias("doc_id"), F.expr("left(text, room)").alias("tail"), "text"), name="next_fingerprint", shift=SHIFT)
     starts = following.groupBy("doc_id").agg(F.min("tail").alias("tail"), F.min("next_fingerprint").alias("next_fingerprint"))
     joined = named.join(starts, "doc_id").unionByName(docs.where("doc_id is null"), allowMissingColumns=True)
     size = F.length("text")
     edited = joined.select("doc_id", size.cast("long").alias("n_chars"), "text", "next_fingerprint",
                            F.concat(F.left("text", size - F.floor(size / 4).cast("int")), F.left(F.coalesce("tail", F.lit("")), F.floor(size / 4).cast("int"))).alias("edited"))
-    both = fingerprinted(fingerprinted(edited.withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))), "edited", "edited_fingerprint")
-    return both.select("doc_id", "n_chars", "edited_sha256", F.lower(F.hex("fingerprint")).alias("fingerprint"), F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"),
-                       _likenesses("fingerprint", "edited_fingerprint").alias("near_edited"), _likenesses("fingerprint", "next_fingerprint").alias("near_next"))
+    both = _compared(edited.withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256)))
+    return both.select("doc_id", "n_chars", "edited_sha256", F.lower(F.hex("fingerprint")).alias("fingerprint"), F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"), "near_edited", "near_next")
